@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import gap_bucket
 from cartflow.operators.relational import top_k
-from cartflow.plans.models import FACT_ORDERS_SQL, FCT_USER_PRODUCT_FEATURES_SQL, STG_ORDERS_SQL, DIM_USER_SQL
+from cartflow.plans.models import MODELS_CTE_SQL
 
 #: Column names of the weekday pivot, for order_dow 0 (Sunday) to 6.
 WEEKDAY_COLUMNS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
@@ -209,7 +209,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------------------------- oracle SQL
 
-_FACT = f"with fact_orders as ({FACT_ORDERS_SQL})"
+_FACT = MODELS_CTE_SQL
 _ATTRS = "attrs as (select product_id, min(aisle_id) as aisle_id, min(department_id) as department_id from products group by product_id)"
 
 PRODUCT_REORDER_STATS_SQL = f"""{_FACT}
@@ -234,12 +234,12 @@ ranked as (
 select aisle_id, rank::bigint as rank, product_id, line_count from ranked where rank <= 5
 """
 
-ORDER_HEATMAP_SQL = f"""with stg_orders as ({STG_ORDERS_SQL})
+ORDER_HEATMAP_SQL = f"""{_FACT}
 select order_dow, order_hour_of_day, count(distinct order_id) as order_count
 from stg_orders group by order_dow, order_hour_of_day
 """
 
-BASKET_SIZE_BY_SEGMENT_SQL = f"""{_FACT}, dim_user as ({DIM_USER_SQL}),
+BASKET_SIZE_BY_SEGMENT_SQL = f"""{_FACT},
 sizes as (select order_id, user_id, count(distinct product_id) as basket_size from fact_orders group by order_id, user_id)
 select u.customer_segment, count(distinct s.order_id) as orders, avg(s.basket_size) as avg_basket_size
 from sizes s join dim_user u on s.user_id = u.user_id group by u.customer_segment
@@ -277,10 +277,10 @@ select a.department_id,
 from fact_orders f left join attrs a on f.product_id = a.product_id group by a.department_id
 """
 
-TOP_PRODUCTS_PER_USER_SQL = f"""with features as ({FCT_USER_PRODUCT_FEATURES_SQL}),
+TOP_PRODUCTS_PER_USER_SQL = f"""{_FACT},
 ranked as (select user_id, product_id, times_purchased,
   row_number() over (partition by user_id order by times_purchased desc, last_purchased_order_number desc, product_id) as rank
-  from features)
+  from fct_user_product_features)
 select user_id, rank::bigint as rank, product_id, times_purchased from ranked where rank <= 3
 """
 

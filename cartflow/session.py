@@ -7,6 +7,7 @@ so a lost executor never takes written state with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,23 +36,28 @@ def build_session(master: str | None = None, app_name: str = "cartflow", conf: d
     return builder.getOrCreate()
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is not set: writing to a machine-local folder would lose data
-    when an executor goes away.
+    On a cluster it must be set: a machine-local folder would lose data when an
+    executor goes away, so this raises. A local-mode session runs every task on one
+    machine; there, when nothing is set, a fresh temporary folder is taken and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; cartflow needs a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; cartflow needs a shared folder to write to")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cartflow-"))
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` where none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_dir(spark)
     if not root:
         spark.conf.set("spark.checkpoint.dir", fallback)
         root = fallback
