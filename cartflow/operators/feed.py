@@ -133,3 +133,67 @@ def mask_column(df: DataFrame, column: str, masked_name: str, privileged: bool =
     """
     value = F.col(column).cast("string") if privileged else sha256_text(column)
     return df.select(*[value.alias(masked_name) if c == column else F.col(c) for c in df.columns])
+
+
+# --------------------------------------------------------------------------- oracle SQL
+# DuckDB statements of the feed jobs over ``order_feed`` (session time zone UTC).
+
+_FEED_COLS = ", ".join(FEED_COLUMNS)
+_CUTOFF_SQL = "TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+
+FEED_CURRENT_LINES_SQL = f"""
+select {_FEED_COLS} from (
+  select *, row_number() over (partition by order_id, product_id order by landed_at desc, feed_seq desc) as rn
+  from order_feed where order_id is not null and product_id is not null)
+where rn = 1
+"""
+
+FEED_BATCH_AUDIT_SQL = """
+select cast(landed_at as date) as landed_date, count(*) as rows, count(distinct feed_seq) as distinct_messages,
+       count(*) - count(distinct feed_seq) as repeated_rows,
+       count(distinct cast(order_id as varchar) || '-' || cast(product_id as varchar)) as distinct_lines,
+       count(*) filter (where product_id is null) as null_product_rows,
+       count(distinct order_id) as orders, min(landed_at) as first_landed_at, max(landed_at) as last_landed_at
+from order_feed group by 1
+"""
+
+LATE_LINE_REPORT_SQL = """
+with l as (select cast(landed_at as date) as d, order_id from order_feed where product_id is not null),
+days as (select d, max(order_id) as m from l group by d),
+marks as (select d, coalesce(max(m) over (order by d rows between unbounded preceding and 1 preceding), 0) as mark from days)
+select l.d as landed_date, count(*) as rows,
+       count(*) filter (where l.order_id <= marks.mark) as behind_mark,
+       count(distinct l.order_id) filter (where l.order_id <= marks.mark) as late_orders
+from l join marks on l.d = marks.d group by l.d
+"""
+
+HIGH_WATER_MARK_FILTER_SQL = f"""
+select {_FEED_COLS} from order_feed
+where landed_at >= {_CUTOFF_SQL}
+  and order_id > (select coalesce(max(order_id), 0) from order_feed where landed_at < {_CUTOFF_SQL})
+"""
+
+_LATEST = """(select {cols} from (
+  select *, row_number() over (partition by order_id, product_id order by landed_at desc, feed_seq desc) as rn
+  from order_feed where product_id is not null and landed_at {cmp} {cutoff}) where rn = 1)"""
+
+KEYED_UPSERT_SQL = f"""
+with target as {_LATEST.format(cols=_FEED_COLS, cmp='<', cutoff=_CUTOFF_SQL)},
+     batch as {_LATEST.format(cols=_FEED_COLS, cmp='>=', cutoff=_CUTOFF_SQL)}
+select * from target t where not exists (select 1 from batch b where b.order_id = t.order_id and b.product_id = t.product_id)
+union all
+select * from batch
+"""
+
+RETENTION_SPLIT_SQL = f"""
+select {_FEED_COLS},
+       case when landed_at < {_CUTOFF_SQL} then 'expired' else 'kept' end as retention,
+       cast(landed_at as date) as landed_date
+from order_feed
+"""
+
+MASK_USER_IDS_SQL = """
+select order_id, sha256(cast(user_id as varchar)) as user_key, eval_set, order_number, order_dow,
+       order_hour_of_day, days_since_prior_order
+from basket_orders
+"""

@@ -36,8 +36,16 @@ def build_session(master: str | None = None, app_name: str = "cartflow", conf: d
     return builder.getOrCreate()
 
 
+#: Folders taken for local sessions that had none configured, per SparkContext.
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def _configured_dir(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or _LOCAL_FALLBACK.get(id(spark.sparkContext))
+    )
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,7 +67,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` where none is set."""
     root = _configured_dir(spark)
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        _LOCAL_FALLBACK[id(spark.sparkContext)] = fallback
         root = fallback
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
