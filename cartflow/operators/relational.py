@@ -71,3 +71,40 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= k)
+
+
+def ordered_scan(
+    df: DataFrame,
+    by: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    how: str = "sum",
+    exclusive: bool = True,
+    chunk_size: int = 1 << 16,
+) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value_col`` along integer ``order_col`` within ``by``.
+
+    A single window over a whole group would put a hot group (one huge file, one
+    heavy user) into one task. Instead rows are cut into chunks of ``chunk_size``
+    consecutive ``order_col`` values: each chunk is scanned by its own window, the
+    chunk totals (one row per chunk) are scanned per group, and each row adds the
+    total of the chunks before its own. ``exclusive`` leaves the row's own value out.
+    NULL values are skipped; a group with nothing before a row gives NULL for max
+    and 0 for sum.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    chunk = F.floor(F.col(order_col) / F.lit(chunk_size)).cast("bigint")
+    chunked = df.withColumn("_chunk", chunk)
+    upto = Window.unboundedPreceding, (-1 if exclusive else Window.currentRow)
+    within = Window.partitionBy(*by, "_chunk").orderBy(order_col).rowsBetween(*upto)
+    rows = chunked.withColumn("_within", agg(value_col).over(within))
+    totals = chunked.groupBy(*by, "_chunk").agg(agg(value_col).alias("_total"))
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*by, "_chunk", agg("_total").over(before).alias("_carry"))
+    joined = rows.join(carry, [*by, "_chunk"], "left")
+    if how == "sum":
+        combined = F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_within"), F.col("_carry"))
+    return joined.withColumn(out_col, combined).drop("_chunk", "_within", "_carry")

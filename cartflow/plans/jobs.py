@@ -12,17 +12,29 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import feed as FD
 from cartflow.operators.incremental import VersionedTable, newer_than, upsert
+from cartflow.operators.sampling import sample_keys, sample_related
 from cartflow.plans import checks as C
 from cartflow.plans import loads as L
+from cartflow.plans import marts as MT
 from cartflow.plans import models as M
 from cartflow.plans import reports as R
+from cartflow.plans.marts import row_counts
 from cartflow.session import new_run_dir
-from cartflow.sources.tables import BaseTables, read_feed
+from cartflow.sources import csv_drops as CD
+from cartflow.sources.catalog import catalog
+from cartflow.sources.csv_files import READ_OPTIONS, fold_names, write_csv
+from cartflow.sources.schemas import RAW_SCHEMAS, RAW_TABLE_OF_FILE
+from cartflow.sources.sinks import land
+from cartflow.sources.tables import RAW_NAMES, SOURCE_FILES, BaseTables, read_csv_drops, read_feed
 
 #: The instant that splits the feed into an earlier and a later part in the
 #: feed-based examples (upsert, high-water mark, retention).
 FEED_CUTOFF = "2026-03-15 00:00:00Z"
 
+#: Size and seed of the development sample of users.
+SAMPLE_USERS = 5000
+SAMPLE_SEED = 42
+
 
 def _models(spark: SparkSession, folder: str) -> M.Models:
     return M.build_models(BaseTables.load(spark, folder))
@@ -236,3 +248,80 @@ def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     base = BaseTables.load(spark, folder)
     fact, _ = L.fact_full_refresh(spark, base, read_feed(spark, folder), new_run_dir(spark, "fact_full_refresh"))
     return fact
+
+
+# --------------------------------------------------------------------------- ingestion and sampling
+
+
+def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every delivered file as a typed raw table; return the per-file report.
+
+    Records are parsed once into a staging folder. Drops land in order, so each raw
+    table ends as the file of the latest drop that loaded it; a failed or skipped
+    file leaves the previous version in place. Only that final version of each
+    table is written.
+    """
+    lines = read_csv_drops(spark, folder)
+    root = new_run_dir(spark, "ingest_csv_drops")
+    CD.parsed_files(lines).write.parquet(f"{root}/_parsed")
+    parsed = spark.read.parquet(f"{root}/_parsed")
+    report = land(spark, CD.file_report(lines, parsed), root, "drop_report")
+    latest = report.where(F.col("status") == "loaded").groupBy("file_name").agg(F.max("drop_id").alias("drop_id"))
+    for row in latest.collect():
+        name = row.file_name.removesuffix(".csv")
+        rows = CD.typed_records(parsed.where(F.col("drop_id") == row.drop_id), row.file_name)
+        land(spark, rows.select(*RAW_SCHEMAS[name].names), root, RAW_TABLE_OF_FILE[name])
+    return report
+
+
+def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return CD.inferred_types(read_csv_drops(spark, folder))
+
+
+def fold_column_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the raw orders table with the orders under upper-case column names."""
+    folded = fold_names(BaseTables.load(spark, folder).orders)
+    return land(spark, folded, new_run_dir(spark, "fold_column_names"), "raw_orders")
+
+
+def sample_user_keys(spark: SparkSession, folder: str, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED) -> DataFrame:
+    return sample_keys(BaseTables.load(spark, folder).orders, "user_id", n, seed)
+
+
+def sample_related_users(spark: SparkSession, folder: str, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Cut a development sample and write it as six headed CSV folders; report rows per file."""
+    base = BaseTables.load(spark, folder)
+    by_source = {SOURCE_FILES[name]: df for name, df in base.by_name().items()}
+    sample = sample_related(by_source, n, seed)
+    root = new_run_dir(spark, "sample_related_users")
+    for name, df in sample.items():
+        write_csv(df, f"{root}/{name}")
+    written = {name: spark.read.options(**READ_OPTIONS).csv(f"{root}/{name}") for name in sample}
+    return row_counts(written, "table_name")
+
+
+# --------------------------------------------------------------------------- the daily job
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.build_marts(spark, BaseTables.load(spark, folder), new_run_dir(spark, "build_marts"))
+
+
+def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the ten models into a warehouse folder, then run the declared checks on them."""
+    models = MT.publish_models(spark, BaseTables.load(spark, folder), new_run_dir(spark, "run_quality_checks"))
+    return C.run_checks(models)
+
+
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    raw = {RAW_NAMES[name]: df for name, df in base.by_name().items()}
+    return catalog({**raw, **M.build_models(base).by_name()})
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job and return its check report, also when checks fail."""
+    try:
+        return MT.daily_refresh(spark, BaseTables.load(spark, folder), new_run_dir(spark, "daily_refresh"))
+    except MT.DailyRefreshFailed as failed:
+        return failed.report
