@@ -238,3 +238,13 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
         return folder
+
+
+def schema_drift(spark: SparkSession, target: StructType, batches: dict[str, StructType]) -> DataFrame:
+    """``(variant, column_name, change, target_type, batch_type)`` for every batch schema
+    that differs from ``target``. Only schemas are compared; no rows are read.
+    """
+    rows = [(variant, *d) for variant, schema in batches.items() for d in schema_diff(schema, target)]
+    return spark.createDataFrame(
+        rows, "variant string, column_name string, change string, target_type string, batch_type string"
+    )

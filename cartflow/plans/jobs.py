@@ -20,6 +20,7 @@ from cartflow.plans import models as M
 from cartflow.plans import reports as R
 from cartflow.plans.marts import row_counts
 from cartflow.session import new_run_dir
+from cartflow.streaming import feed_stream as ST
 from cartflow.sources import csv_drops as CD
 from cartflow.sources.catalog import catalog
 from cartflow.sources.csv_files import READ_OPTIONS, fold_names, write_csv
@@ -325,3 +326,34 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return MT.daily_refresh(spark, BaseTables.load(spark, folder), new_run_dir(spark, "daily_refresh"))
     except MT.DailyRefreshFailed as failed:
         return failed.report
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _feed_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/order_feed.parquet"
+
+
+def streaming_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    orders = M.stg_orders(BaseTables.load(spark, folder).orders)
+    return ST.streaming_fact_ingest(spark, _feed_path(folder), orders, new_run_dir(spark, "streaming_fact_ingest"))
+
+
+def stream_hourly_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_hourly_line_counts(spark, _feed_path(folder), new_run_dir(spark, "stream_hourly_line_counts"))
+
+
+def stream_product_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_product_running_totals(spark, _feed_path(folder), new_run_dir(spark, "stream_product_running_totals"))
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_late_arrivals(spark, _feed_path(folder), new_run_dir(spark, "stream_late_arrivals"))
+
+
+def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    return ST.stream_feature_refresh(
+        spark, _feed_path(folder), M.base_fact(base), M.stg_orders(base.orders), new_run_dir(spark, "stream_feature_refresh")
+    )
