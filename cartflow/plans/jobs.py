@@ -16,6 +16,7 @@ from cartflow.operators.sampling import sample_keys, sample_related
 from cartflow.plans import checks as C
 from cartflow.plans import loads as L
 from cartflow.plans import marts as MT
+from cartflow.plans import mining as MN
 from cartflow.plans import models as M
 from cartflow.plans import reports as R
 from cartflow.plans.marts import row_counts
@@ -357,3 +358,44 @@ def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return ST.stream_feature_refresh(
         spark, _feed_path(folder), M.base_fact(base), M.stg_orders(base.orders), new_run_dir(spark, "stream_feature_refresh")
     )
+
+
+# --------------------------------------------------------------------------- basket mining and estimates
+
+
+def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.product_pair_counts(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.association_rules(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.frequent_itemsets(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def product_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.product_similarity(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    new_run_dir(spark, "product_communities")
+    return MN.product_communities(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.approx_distinct_buyers_per_product(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    ms = _models(spark, folder)
+    return MN.approx_basket_size_quantiles(ms.fact_orders, ms.dim_user)
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.heavy_hitter_products(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def approx_daily_feed_users(spark: SparkSession, folder: str) -> DataFrame:
+    return MN.approx_daily_feed_users(read_feed(spark, folder))
