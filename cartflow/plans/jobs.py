@@ -17,6 +17,7 @@ from cartflow.plans import checks as C
 from cartflow.plans import loads as L
 from cartflow.plans import marts as MT
 from cartflow.plans import mining as MN
+from cartflow.plans import ml as ML
 from cartflow.plans import models as M
 from cartflow.plans import reports as R
 from cartflow.plans.marts import row_counts
@@ -399,3 +400,30 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_feed_users(spark: SparkSession, folder: str) -> DataFrame:
     return MN.approx_daily_feed_users(read_feed(spark, folder))
+
+
+# --------------------------------------------------------------------------- machine learning
+
+
+def reorder_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every reorder candidate; the model and held-out AUC are stored in the run folder."""
+    scores, _ = ML.reorder_classifier(spark, M.base_fact(BaseTables.load(spark, folder)), new_run_dir(spark, "reorder_classifier"))
+    return scores
+
+
+def next_basket_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    return ML.next_basket_prediction(spark, M.base_fact(base), base.orders, new_run_dir(spark, "next_basket_prediction"))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.product_recommendations(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.product_embeddings(M.base_fact(BaseTables.load(spark, folder)))
+
+
+def user_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    new_run_dir(spark, "user_clusters")
+    return ML.user_clusters(spark, _models(spark, folder).dim_user)
