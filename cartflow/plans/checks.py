@@ -196,6 +196,67 @@ def _count(violations: DataFrame, model: str, column: str, check_name: str) -> D
     )
 
 
+# --------------------------------------------------------------------------- sequence and line validation
+
+
+def order_gap_issues(orders: DataFrame) -> DataFrame:
+    """Order rows whose sequence data is inconsistent, with the first failing rule.
+
+    'first_with_gap': order 1 with a days_since_prior_order; 'missing_gap': a later
+    order without one; 'number_skipped': a later order whose user has no order
+    numbered one less. Each copy of a repeated row is reported.
+    """
+    present = orders.select("user_id", F.col("order_number").alias("_prev_no")).distinct().withColumn("_has_prev", F.lit(True))
+    checked = orders.withColumn("_prev_no", F.col("order_number") - 1).join(present, ["user_id", "_prev_no"], "left")
+    later = F.col("order_number") > 1
+    issue = (
+        F.when((F.col("order_number") == 1) & F.col("days_since_prior_order").isNotNull(), "first_with_gap")
+        .when(later & F.col("days_since_prior_order").isNull(), "missing_gap")
+        .when(later & F.col("_has_prev").isNull(), "number_skipped")
+    )
+    return checked.select("order_id", "user_id", "order_number", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+LINE_COLUMNS = ("order_id", "product_id", "add_to_cart_order", "reordered", "source_eval_set")
+
+
+def line_verdicts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every staged line with ``reason``: the first rule it fails, or NULL when clean.
+
+    Rules in order: 'unknown_order' (no order row), 'test_order' (an order row has
+    eval_set exactly 'test'), 'unknown_product' (no product row), 'bad_reordered'
+    (not 0 or 1), 'repeated' (a copy beyond the first of an identical line).
+
+    Identical lines are first collapsed to one row with their count, so the
+    lookups run once per distinct line; copies are restored at the end, which also
+    decides 'repeated' without ranking the copies of a hot line in one task.
+    """
+    distinct_lines = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    order_flags = orders.groupBy("order_id").agg(
+        F.max(F.coalesce(F.col("eval_set") == "test", F.lit(False))).alias("_test")
+    )
+    known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    flagged = distinct_lines.join(order_flags, "order_id", "left").join(known_products, "product_id", "left")
+    rule = (
+        F.when(F.col("_test").isNull(), "unknown_order")
+        .when(F.col("_test"), "test_order")
+        .when(F.col("_known").isNull(), "unknown_product")
+        .when(~F.col("reordered").isin(0, 1) | F.col("reordered").isNull(), "bad_reordered")
+    )
+    judged = flagged.select(*LINE_COLUMNS, "_copies", rule.alias("_rule"))
+    failing = judged.where(F.col("_rule").isNotNull()).select(
+        *LINE_COLUMNS, F.col("_rule").alias("reason"), F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_c")
+    )
+    passing = judged.where(F.col("_rule").isNull())
+    firsts = passing.select(*LINE_COLUMNS, F.lit(None).cast("string").alias("reason"), F.lit(1).alias("_c"))
+    repeats = passing.where(F.col("_copies") > 1).select(
+        *LINE_COLUMNS,
+        F.lit("repeated").alias("reason"),
+        F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))).alias("_c"),
+    )
+    return failing.unionByName(firsts).unionByName(repeats).drop("_c")
+
+
 # --------------------------------------------------------------------------- oracle SQL
 
 
@@ -285,3 +346,34 @@ def _report_sql() -> str:
 
 
 RUN_QUALITY_CHECKS_SQL = _report_sql()
+
+
+ORDER_GAP_CONSISTENCY_SQL = """
+select o.order_id, o.user_id, o.order_number,
+       case when o.order_number = 1 and o.days_since_prior_order is not null then 'first_with_gap'
+            when o.order_number > 1 and o.days_since_prior_order is null then 'missing_gap'
+            when o.order_number > 1 and not exists (
+              select 1 from basket_orders p where p.user_id = o.user_id and p.order_number = o.order_number - 1)
+              then 'number_skipped' end as issue
+from basket_orders o
+where (o.order_number = 1 and o.days_since_prior_order is not null)
+   or (o.order_number > 1 and o.days_since_prior_order is null)
+   or (o.order_number > 1 and not exists (
+        select 1 from basket_orders p where p.user_id = o.user_id and p.order_number = o.order_number - 1))
+"""
+
+QUARANTINE_BAD_LINES_SQL = (
+    MODELS_CTE_SQL
+    + """, judged as (
+  select l.*,
+         case when not exists (select 1 from basket_orders o where o.order_id = l.order_id) then 'unknown_order'
+              when exists (select 1 from basket_orders o where o.order_id = l.order_id and o.eval_set = 'test') then 'test_order'
+              when not exists (select 1 from products p where p.product_id = l.product_id) then 'unknown_product'
+              when l.reordered is null or l.reordered not in (0, 1) then 'bad_reordered' end as rule,
+         row_number() over (partition by l.order_id, l.product_id, l.add_to_cart_order, l.reordered, l.source_eval_set) as copy_no
+  from stg_order_products l)
+select order_id, product_id, add_to_cart_order, reordered, source_eval_set,
+       coalesce(rule, 'repeated') as reason
+from judged where rule is not null or copy_no > 1
+"""
+)

@@ -427,3 +427,24 @@ def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def user_clusters(spark: SparkSession, folder: str) -> DataFrame:
     new_run_dir(spark, "user_clusters")
     return ML.user_clusters(spark, _models(spark, folder).dim_user)
+
+
+def order_gap_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return C.order_gap_issues(BaseTables.load(spark, folder).orders)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean lines onward and bad ones to quarantine; report counts per reason.
+
+    Returns the quarantine table as read back.
+    """
+    base = BaseTables.load(spark, folder)
+    lines = M.stg_order_products(base.lines_prior, base.lines_train)
+    root = new_run_dir(spark, "quarantine_bad_lines")
+    verdicts = C.line_verdicts(lines, base.orders, base.products)
+    verdicts.write.partitionBy("reason").parquet(f"{root}/_verdicts")
+    judged = spark.read.parquet(f"{root}/_verdicts")
+    land(spark, judged.where(F.col("reason").isNull()).select(*C.LINE_COLUMNS), root, "clean_order_lines")
+    quarantine = land(spark, judged.where(F.col("reason").isNotNull()).select(*C.LINE_COLUMNS, "reason"), root, "quarantined_order_lines")
+    land(spark, judged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), root, "quarantine_report")
+    return quarantine
