@@ -97,6 +97,7 @@ class RunRecord:
     rows: int
     mark: int | None
     schema: str
+    folder: str | None = None
 
 
 class RunLogTable:
@@ -152,9 +153,14 @@ class RunLogTable:
         if not recs:
             raise FileNotFoundError(f"no committed runs in {self.path}")
         schema = StructType.fromJson(json.loads(recs[0].schema))
-        paths = [self.attempt_path(r.run_id, r.attempt) for r in recs]
+        paths = [self.folder_of(r) for r in recs if r.rows]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def folder_of(self, rec: RunRecord) -> str:
+        return rec.folder or self.attempt_path(rec.run_id, rec.attempt)
+
     # --- writing
     def attempt_path(self, run_id: str, attempt: str) -> str:
         return f"{self.path}/data/run={run_id}/attempt={attempt}"
@@ -180,6 +186,42 @@ class RunLogTable:
             self._records = sorted([*self._records, rec], key=lambda r: r.run_id)
         return rec
 
+    def append_runs(self, rows: DataFrame, run_col: str, run_ids: list[str]) -> list[RunRecord]:
+        """Write several runs in one Spark job; ``run_col`` names each row's run.
+
+        The rows are written once, partitioned by run, into a fresh folder; then a
+        record is committed per run in ``run_ids`` order (a run without rows gets an
+        empty record). Runs already committed must not be in ``run_ids``. A stop
+        before a run's record leaves that run uncommitted, to be recomputed.
+        """
+        applied = self.applied()
+        if any(r in applied for r in run_ids):
+            raise ValueError("runs already committed")
+        target = self.schema()
+        data = rows.drop(run_col)
+        if target is not None:
+            check_schema(data.schema, target)
+        attempt = self.new_attempt()
+        folder = f"{self.path}/data/batch-{attempt}"
+        rows.write.mode("errorifexists").partitionBy(run_col).parquet(folder)
+        stats = {
+            r[0]: (r[1], r[2])
+            for r in self.spark.read.parquet(folder)
+            .groupBy(run_col)
+            .agg(F.count(F.lit(1)), F.max(self.mark_column))
+            .collect()
+        }
+        schema = data.schema if target is None else target
+        out = []
+        for run_id in run_ids:
+            count, mark = stats.get(run_id, (0, None))
+            rec = RunRecord(run_id, attempt, int(count), None if mark is None else int(mark), schema.json(), f"{folder}/{run_col}={run_id}")
+            fs.write_json(self.spark, f"{self.path}/_runs/{run_id}.json", rec.__dict__)
+            if self._records is not None:
+                self._records = sorted([*self._records, rec], key=lambda r: r.run_id)
+            out.append(rec)
+        return out
+
     def append_run(self, run_id: str, rows: DataFrame) -> RunRecord | None:
         """Write ``rows`` as run ``run_id`` unless that run is already committed.
 

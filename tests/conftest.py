@@ -24,7 +24,7 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="cartflow-tests", conf={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", app_name="cartflow-tests", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
