@@ -158,3 +158,18 @@ def test_incremental_load_matches_a_plain_simulation(spark, sf001, scratch):
 
 def test_fact_job_writes_and_reads_back(spark, sf001):
     assert jobs.fact_orders(spark, sf001).count() == M.base_fact(BaseTables.load(spark, sf001)).count()
+
+
+def test_csv_folder_lands_extracts_and_skips_missing(spark, sf001, scratch):
+    from cartflow.plans.ingest import ingest_csv_folder
+
+    base = BaseTables.load(spark, sf001)
+    for name, df in base.by_name().items():
+        if name != "departments":
+            write_csv(df, f"{scratch}/extracts/{SOURCE_FILES[name]}")
+    report = {r.table_name: (r.status, r.rows) for r in ingest_csv_folder(spark, f"{scratch}/extracts", f"{scratch}/wh").collect()}
+    assert report["raw_departments"] == ("skipped", None)
+    assert report["raw_orders"] == ("loaded", base.orders.count())
+    assert report["raw_order_products_prior"] == ("loaded", base.lines_prior.count())
+    landed = spark.read.parquet(f"{scratch}/wh/raw_orders/v=000001")
+    assert landed.where("order_hour_of_day like '0_'").count() == base.orders.where("order_hour_of_day like '0_'").count()
