@@ -126,19 +126,63 @@ def null_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _stacked(models: Mapping[str, DataFrame], entries, where=None) -> DataFrame:
+    """``(model, column_name, value)`` rows, value as text, for every (model, column) entry."""
+    parts = []
+    for m, c, *rest in entries:
+        df = models[m].where(F.col(c).isNotNull())
+        if where is not None:
+            df = df.where(where(c, *rest))
+        parts.append(df.select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+    return _union(parts)
+
+
 def duplicate_keys(models: Mapping[str, DataFrame]) -> DataFrame:
-    """``(model, column_name, value, occurrences)`` for repeated values of unique columns."""
-    return _union([_tagged(Q.repeated_values(models[m], c), m, c) for m, c in UNIQUE])
+    """``(model, column_name, value, occurrences)`` for repeated values of unique columns.
+
+    All nine unique columns are stacked into one (model, column, value) frame and
+    counted with a single grouped aggregation.
+    """
+    return (
+        _stacked(models, UNIQUE)
+        .groupBy("model", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def disallowed_values(models: Mapping[str, DataFrame]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for values outside accepted sets."""
-    return _union([_tagged(Q.disallowed_values(models[m], c, v), m, c) for m, c, v in ACCEPTED_VALUES])
+    outside = _stacked(models, ACCEPTED_VALUES, where=lambda c, accepted: ~F.col(c).isin(list(accepted)))
+    return outside.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def orphan_references(models: Mapping[str, DataFrame]) -> DataFrame:
-    """``(model, column_name, value, occurrences)`` for child keys with no parent."""
-    return _union([_tagged(Q.orphan_values(models[m], c, models[p]), m, c) for m, c, p in RELATIONSHIPS])
+    """``(model, column_name, value, occurrences)`` for child keys with no parent.
+
+    Child keys of all relationships are stacked and counted per value first (so a
+    hot key is one row per task before any shuffle); the parents' keys are stacked
+    the same way, and one anti join finds the orphans. Keys compare as text, which
+    is exact for integers and for text keys.
+    """
+    children = _union(
+        [
+            models[m]
+            .where(F.col(c).isNotNull())
+            .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(p).alias("parent"), F.col(c).cast("string").alias("value"))
+            for m, c, p in RELATIONSHIPS
+        ]
+    ).groupBy("model", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    parent_keys = sorted({(p, c) for _, c, p in RELATIONSHIPS})
+    parents = _union(
+        [
+            models[p].where(F.col(c).isNotNull()).select(F.lit(p).alias("parent"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for p, c in parent_keys
+        ]
+    ).distinct()
+    return children.join(parents, ["parent", "column_name", "value"], "left_anti").select(
+        "model", "column_name", "value", "occurrences"
+    )
 
 
 def duplicate_lines(order_products: DataFrame) -> DataFrame:
@@ -165,28 +209,40 @@ def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     failures: not_null, NULL rows; unique, repeated values; accepted_values,
     distinct disallowed values; relationships, orphan child rows; unique_combination,
     repeated combinations; accepted_range, rows out of range.
+
+    Checks of one kind share one job: not-null and range checks are one aggregation
+    per model, unique, accepted-value and relationship checks one stacked
+    aggregation each. Checks that find nothing come from the declared list.
     """
-    parts = [
-        null_checks(models).select(
-            "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
-        )
+    spark = next(iter(models.values())).sparkSession
+    nulls = null_checks(models).select(
+        "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
+    )
+    uniques = duplicate_keys(models).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    accepted = disallowed_values(models).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    orphans = orphan_references(models).groupBy("model", "column_name").agg(F.sum("occurrences").alias("failures"))
+    combos = [
+        _count(Q.repeated_combinations(models[m], cols), m, ",".join(cols), "unique_combination")
+        for m, cols in UNIQUE_COMBINATIONS
     ]
-    for m, c in UNIQUE:
-        parts.append(_count(Q.repeated_values(models[m], c), m, c, "unique"))
-    for m, c, v in ACCEPTED_VALUES:
-        parts.append(_count(Q.disallowed_values(models[m], c, v), m, c, "accepted_values"))
-    for m, c, p in RELATIONSHIPS:
-        orphans = Q.orphan_values(models[m], c, models[p])
-        parts.append(
-            orphans.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures")).select(
-                F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("relationships").alias("check_name"), "failures"
-            )
-        )
-    for m, cols in UNIQUE_COMBINATIONS:
-        parts.append(_count(Q.repeated_combinations(models[m], cols), m, ",".join(cols), "unique_combination"))
-    for m, c, lo, hi in ACCEPTED_RANGES:
-        parts.append(_count(Q.out_of_range(models[m], c, lo, hi), m, c, "accepted_range"))
-    report = _union(parts)
+    ranges = [_count(Q.out_of_range(models[m], c, lo, hi), m, c, "accepted_range") for m, c, lo, hi in ACCEPTED_RANGES]
+    found = _union(
+        [
+            nulls,
+            uniques.withColumn("check_name", F.lit("unique")),
+            accepted.withColumn("check_name", F.lit("accepted_values")),
+            orphans.withColumn("check_name", F.lit("relationships")),
+            *combos,
+            *ranges,
+        ]
+    ).select("model", "column_name", "check_name", F.col("failures").cast("bigint").alias("failures"))
+    declared = spark.createDataFrame(
+        [(c.model, c.column, c.check_name, i) for i, c in enumerate(DECLARED_CHECKS)],
+        "model string, column_name string, check_name string, _order int",
+    )
+    report = declared.join(found, ["model", "column_name", "check_name"], "left").withColumn(
+        "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    )
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).select(*REPORT_COLUMNS)
 
 
