@@ -270,6 +270,15 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version in {self.path}")
         return self.spark.read.parquet(p)
 
+    def has_version(self, n: int) -> bool:
+        return n in self.versions()
+
+    def write_version(self, df: DataFrame, n: int) -> str:
+        """Write ``df`` as version ``n`` (numbers chosen by the caller, e.g. a batch id)."""
+        folder = f"{self.path}/v={n:06d}"
+        df.write.mode("errorifexists").parquet(folder)
+        return folder
+
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the next version; numbers of stopped writes are not reused."""
         taken = [int(n[2:]) for n in fs.list_names(self.spark, self.path) if n.startswith("v=")]

@@ -183,14 +183,13 @@ def fact_orders(order_products: DataFrame, orders: DataFrame) -> DataFrame:
     Orphan lines and orders without lines drop out; a repeated order row repeats its
     lines. Orders are a large table in their own right, so this is a sort-merge join
     on the integer ``order_id`` (the hashed keys are computed after it), never a
-    broadcast. Both sides are hash-partitioned on ``order_id`` explicitly: that is
-    the exchange the join needs anyway, and it spreads the later steps over the
-    configured partitions even when an input arrives in a few large splits.
-    Skewed order ids are split by adaptive execution.
+    broadcast, even when a small sample would fit one. Both sides are shuffled on
+    ``order_id``, which also spreads the later steps over the configured partitions
+    when an input arrives in a few large splits, and skewed order ids are split by
+    adaptive execution.
     """
     attrs = orders.select("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order")
-    lines = order_products.repartition("order_id")
-    joined = lines.join(attrs.repartition("order_id").hint("shuffle_merge"), "order_id", "inner")
+    joined = order_products.join(attrs.hint("shuffle_merge"), "order_id", "inner")
     keyed = attach_date_key(joined).withColumn("order_product_key", surrogate_key("order_id", "product_id"))
     return keyed.select(*FACT_COLUMNS)
 

@@ -65,3 +65,14 @@ def test_restart_midway_gives_the_same_tables(spark, sf01, scratch):
     ST.run_to_end(_stream(spark, inbox, schema), fact.apply, f"{scratch}/fact/_checkpoint")
     assert len(fact.changes.records()) > first > 1
     assert_same_rows(fact.read().collect(), duckdb_rows(sf01, L.STREAMING_FACT_INGEST_SQL))
+
+
+def test_running_totals_over_many_batches_and_a_restart(spark, sf01, scratch):
+    days = _split_feed(spark, sf01, f"{scratch}/split")
+    inbox = f"{scratch}/inbox"
+    third = len(days) // 3
+    _stage(spark, f"{scratch}/split", inbox, range(third))
+    ST.stream_product_running_totals(spark, f"{inbox}/*", f"{scratch}/totals", max_files_per_trigger=3)
+    _stage(spark, f"{scratch}/split", inbox, range(third, len(days)))
+    got = ST.stream_product_running_totals(spark, f"{inbox}/*", f"{scratch}/totals", max_files_per_trigger=3)
+    assert_same_rows(got.collect(), duckdb_rows(sf01, ST.STREAM_PRODUCT_RUNNING_TOTALS_SQL))
