@@ -10,10 +10,12 @@ Every job reads the feed with ``readStream`` and handles each micro-batch in
 2. derived tables are refreshed only for the keys the batch touched, by
    recomputing those keys from the log and upserting them into a new version.
 
-The per-product running totals instead keep each line's current version in
-Spark's state store (``applyInPandasWithState``) and apply only the deltas a batch
-causes, because one product (the staple) would otherwise be recomputed from its
-whole history on every batch.
+Two jobs keep their state in Spark's state store instead, so a batch costs what
+it brings rather than the history: the hourly counts are native streaming
+aggregations (with deduplication for the distinct counts), and the per-product
+running totals keep each line's current version with ``applyInPandasWithState``
+and apply only the deltas a batch causes - the staple product would otherwise be
+recomputed from its whole history on every batch.
 
 Late rows are never dropped: nothing depends on a watermark, and the current
 version of a line is decided by its own ``(landed_at, feed_seq)``, not by arrival
@@ -136,36 +138,61 @@ def streaming_fact_ingest(
 # --------------------------------------------------------------------------- hourly arrivals
 
 
+def _keep_upserted(spark: SparkSession, table: VersionedTable, key: list[str], empty_schema: str):
+    """A foreachBatch handler that upserts a batch's updated rows into ``table``.
+
+    Version ``batch id + 1`` holds the table after that batch, so a replayed batch
+    finds its version and writes nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id + 1):
+            return
+        previous = table.read() if table.current_path() else spark.createDataFrame([], empty_schema)
+        table.write_version(upsert(previous, batch.select(*previous.columns), key), batch_id + 1)
+
+    return handle
+
+
 def stream_hourly_line_counts(spark: SparkSession, feed_path: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed arrivals per UTC hour of ``landed_at``: rows, distinct messages, distinct orders.
 
-    The log keeps each batch's ``(window_start, feed_seq, order_id)`` rows (repeats
-    included, since rows are counted). After each batch the windows it touched are
-    recounted from the log and upserted into the counts table.
+    Three streaming aggregations keyed by the hour window, with their state in
+    Spark's state store: all rows counted; rows deduplicated on ``feed_seq`` (copies
+    share their landing time, so their window) counted; and (window, order) pairs
+    deduplicated and counted. No watermark is set, so no row is ever dropped as
+    late. Each aggregation upserts the windows a batch updated into its table; the
+    result joins the three tables.
     """
     schema = spark.read.parquet(feed_path).schema
-    log = RunLogTable(spark, f"{path}/arrivals", mark_column="feed_seq")
-    counts = VersionedTable(spark, f"{path}/hourly_counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.date_trunc("hour", "landed_at").alias("window_start"), "feed_seq", "order_id")
-        log.append_run(batch_run_id(batch_id), rows)
-        touched = rows.select("window_start").distinct()
-        recount = (
-            log.read()
-            .join(touched, "window_start", "left_semi")
-            .groupBy("window_start")
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct("feed_seq").alias("distinct_messages"),
-                F.count_distinct("order_id").alias("orders"),
-            )
+    arrivals = stream_source(spark, feed_path, schema, max_files_per_trigger).select(
+        F.date_trunc("hour", "landed_at").alias("window_start"), "feed_seq", "order_id"
+    )
+    counted = {
+        "rows": arrivals,
+        "distinct_messages": arrivals.dropDuplicates(["feed_seq"]),
+        "orders": arrivals.dropDuplicates(["window_start", "order_id"]),
+    }
+    tables = {}
+    for name, rows in counted.items():
+        table = VersionedTable(spark, f"{path}/{name}")
+        tables[name] = table
+        query = (
+            rows.groupBy("window_start")
+            .agg(F.count(F.lit(1)).alias(name))
+            .writeStream.outputMode("update")
+            .foreachBatch(_keep_upserted(spark, table, ["window_start"], f"window_start timestamp, {name} bigint"))
+            .option("checkpointLocation", f"{path}/_checkpoint_{name}")
+            .trigger(availableNow=True)
+            .start()
         )
-        merged = recount if counts.current_path() is None else upsert(counts.read(), recount, ["window_start"])
-        counts.write(merged)
-
-    run_to_end(stream_source(spark, feed_path, schema, max_files_per_trigger), handle, f"{path}/_checkpoint")
-    return counts.read().select("window_start", "rows", "distinct_messages", "orders")
+        query.awaitTermination()
+    if tables["rows"].current_path() is None:
+        return spark.createDataFrame([], "window_start timestamp, rows bigint, distinct_messages bigint, orders bigint")
+    out = tables["rows"].read()
+    for name in ("distinct_messages", "orders"):
+        out = out.join(tables[name].read(), "window_start", "left")
+    return out.select("window_start", "rows", "distinct_messages", "orders")
 
 
 # --------------------------------------------------------------------------- running totals

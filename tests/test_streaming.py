@@ -76,3 +76,13 @@ def test_running_totals_over_many_batches_and_a_restart(spark, sf01, scratch):
     _stage(spark, f"{scratch}/split", inbox, range(third, len(days)))
     got = ST.stream_product_running_totals(spark, f"{inbox}/*", f"{scratch}/totals", max_files_per_trigger=3)
     assert_same_rows(got.collect(), duckdb_rows(sf01, ST.STREAM_PRODUCT_RUNNING_TOTALS_SQL))
+
+
+def test_hourly_counts_over_many_batches_and_a_restart(spark, sf01, scratch):
+    days = _split_feed(spark, sf01, f"{scratch}/split")
+    inbox = f"{scratch}/inbox"
+    _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2))
+    ST.stream_hourly_line_counts(spark, f"{inbox}/*", f"{scratch}/hourly", max_files_per_trigger=4)
+    _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2, len(days)))
+    got = ST.stream_hourly_line_counts(spark, f"{inbox}/*", f"{scratch}/hourly", max_files_per_trigger=4)
+    assert_same_rows(got.collect(), duckdb_rows(sf01, ST.STREAM_HOURLY_LINE_COUNTS_SQL))
