@@ -86,3 +86,15 @@ def test_hourly_counts_over_many_batches_and_a_restart(spark, sf01, scratch):
     _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2, len(days)))
     got = ST.stream_hourly_line_counts(spark, f"{inbox}/*", f"{scratch}/hourly", max_files_per_trigger=4)
     assert_same_rows(got.collect(), duckdb_rows(sf01, ST.STREAM_HOURLY_LINE_COUNTS_SQL))
+
+
+def test_feature_refresh_over_many_batches_and_a_restart(spark, sf01, scratch):
+    days = _split_feed(spark, sf01, f"{scratch}/split")
+    inbox = f"{scratch}/inbox"
+    base = BaseTables.load(spark, sf01)
+    fact, orders = M.base_fact(base), M.stg_orders(base.orders)
+    _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2))
+    ST.stream_feature_refresh(spark, f"{inbox}/*", fact, orders, f"{scratch}/features", max_files_per_trigger=4)
+    _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2, len(days)))
+    got = ST.stream_feature_refresh(spark, f"{inbox}/*", fact, orders, f"{scratch}/features", max_files_per_trigger=4)
+    assert_same_rows(got.collect(), duckdb_rows(sf01, L.STREAM_FEATURE_REFRESH_SQL))
