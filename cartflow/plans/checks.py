@@ -126,60 +126,56 @@ def null_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _stacked(models: Mapping[str, DataFrame], entries, where=None) -> DataFrame:
-    """``(model, column_name, value)`` rows, value as text, for every (model, column) entry."""
-    parts = []
-    for m, c, *rest in entries:
-        df = models[m].where(F.col(c).isNotNull())
-        if where is not None:
-            df = df.where(where(c, *rest))
-        parts.append(df.select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
-    return _union(parts)
-
-
 def duplicate_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for repeated values of unique columns.
 
-    All nine unique columns are stacked into one (model, column, value) frame and
-    counted with a single grouped aggregation.
+    Each column is counted on its own type (partial aggregation per task), and only
+    the repeated values are turned into text.
     """
-    return (
-        _stacked(models, UNIQUE)
-        .groupBy("model", "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    return _union([_tagged(Q.repeated_values(models[m], c), m, c) for m, c in UNIQUE])
 
 
 def disallowed_values(models: Mapping[str, DataFrame]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for values outside accepted sets."""
-    outside = _stacked(models, ACCEPTED_VALUES, where=lambda c, accepted: ~F.col(c).isin(list(accepted)))
-    return outside.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return _union([_tagged(Q.disallowed_values(models[m], c, v), m, c) for m, c, v in ACCEPTED_VALUES])
 
 
 def orphan_references(models: Mapping[str, DataFrame]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for child keys with no parent.
 
-    Child keys of all relationships are stacked and counted per value first (so a
-    hot key is one row per task before any shuffle); the parents' keys are stacked
-    the same way, and one anti join finds the orphans. Keys compare as text, which
-    is exact for integers and for text keys.
+    Each child column is first counted per value on its own type (a hot key becomes
+    one row per task before any shuffle) and each parent column reduced to its
+    distinct values; only these small results are turned into text and stacked, and
+    one anti join finds the orphans of all relationships. Integer and text keys
+    compare exactly as text.
     """
     children = _union(
         [
             models[m]
             .where(F.col(c).isNotNull())
-            .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(p).alias("parent"), F.col(c).cast("string").alias("value"))
+            .groupBy(c)
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .select(
+                F.lit(m).alias("model"),
+                F.lit(c).alias("column_name"),
+                F.lit(p).alias("parent"),
+                F.col(c).cast("string").alias("value"),
+                "occurrences",
+            )
             for m, c, p in RELATIONSHIPS
         ]
-    ).groupBy("model", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    )
     parent_keys = sorted({(p, c) for _, c, p in RELATIONSHIPS})
     parents = _union(
         [
-            models[p].where(F.col(c).isNotNull()).select(F.lit(p).alias("parent"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            models[p]
+            .where(F.col(c).isNotNull())
+            .select(c)
+            .distinct()
+            .select(F.lit(p).alias("parent"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
             for p, c in parent_keys
         ]
-    ).distinct()
+    )
     return children.join(parents, ["parent", "column_name", "value"], "left_anti").select(
         "model", "column_name", "value", "occurrences"
     )
