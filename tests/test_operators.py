@@ -75,3 +75,15 @@ def test_sample_keys_is_exact_size_and_ignores_partitioning(spark):
     many = {r.user_id for r in sample_keys(df.repartition(13, "x"), "user_id", 20, 42).collect()}
     other = {r.user_id for r in sample_keys(df, "user_id", 20, 43).collect()}
     assert len(one) == 20 and one == many and one != other
+
+
+def test_pairs_within_slices_large_groups_exactly(spark):
+    from itertools import combinations
+
+    from cartflow.operators.baskets import pairs_within
+
+    rows = [("big", i) for i in range(60)] + [("small", i) for i in range(5)] + [("one", 7)]
+    df = spark.createDataFrame(rows, "g string, item bigint")
+    got = sorted(tuple(r) for r in pairs_within(df, "g", "item", "a", "b", bound=8).collect())
+    want = sorted((g, a, b) for g in ("big", "small", "one") for a, b in combinations(sorted(i for gg, i in rows if gg == g), 2))
+    assert got == want
