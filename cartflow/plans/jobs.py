@@ -21,7 +21,7 @@ from cartflow.plans import ml as ML
 from cartflow.plans import models as M
 from cartflow.plans import reports as R
 from cartflow.plans.marts import row_counts
-from cartflow.session import new_run_dir
+from cartflow.session import ensure_shared_checkpoints, new_run_dir
 from cartflow.streaming import feed_stream as ST
 from cartflow.sources import csv_drops as CD
 from cartflow.sources.catalog import catalog
@@ -381,7 +381,8 @@ def product_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_communities(spark: SparkSession, folder: str) -> DataFrame:
-    new_run_dir(spark, "product_communities")
+    """Components are found iteratively; their labels are checkpointed to the shared folder."""
+    ensure_shared_checkpoints(spark)
     return MN.product_communities(M.base_fact(BaseTables.load(spark, folder)))
 
 
@@ -425,7 +426,8 @@ def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    new_run_dir(spark, "user_clusters")
+    """Lloyd rounds checkpoint their assignments to the shared folder."""
+    ensure_shared_checkpoints(spark)
     return ML.user_clusters(spark, _models(spark, folder).dim_user)
 
 

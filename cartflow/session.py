@@ -77,3 +77,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/cartflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_shared_checkpoints(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared folder; return that folder."""
+    root = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
