@@ -1,11 +1,10 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as each vertex's own id and repeatedly take the smallest label among
-the vertex and its neighbours, followed by a pointer jump (a vertex takes its
-label's label), which shortens long chains quickly. Every step is a join and a
-grouped minimum, so high-degree vertices are combined map-side. The labels are
-checkpointed to the shared checkpoint folder every few rounds, which keeps the
-plan short and lets a lost executor's work be recovered from the checkpoint.
+Labels start as the smallest id among a vertex and its neighbours. Every round takes
+the smallest label among the neighbours and then the label's own label, which halves
+long chains. Each step is a join and a grouped minimum, so vertices of high degree are
+combined map-side. The edges are written to the checkpoint folder once and the labels
+once a round: nothing is computed twice, and a lost executor takes no state with it.
 """
 
 from __future__ import annotations
@@ -13,33 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.session import ensure_shared_checkpoints
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200, checkpoint_every: int = 2) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)``: component is the smallest vertex id in the vertex's component.
 
-    Only vertices with at least one edge appear. Raises if labels have not settled
-    after ``max_rounds`` rounds.
+    Only vertices with at least one edge appear. Edges with a NULL end are ignored.
+    Rounds go on until no label changes, however long that takes.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    labels = both.select(F.col("u").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        neighbour_min = (
-            both.join(labels.select(F.col("vertex").alias("u"), F.col("label").alias("lu")), "u")
-            .groupBy(F.col("v").alias("vertex"))
-            .agg(F.min("lu").alias("nmin"))
+    ensure_shared_checkpoints(edges.sparkSession)
+    one_way = edges.select(F.col(src).alias("vertex"), F.col(dst).alias("neighbour")).dropna()
+    both = one_way.unionByName(one_way.select(F.col("neighbour").alias("vertex"), F.col("vertex").alias("neighbour")))
+    both = both.distinct().checkpoint()
+    labels = both.groupBy("vertex").agg(F.min("neighbour").alias("smallest"))
+    labels = labels.select("vertex", F.least("vertex", "smallest").alias("label")).checkpoint()
+    while True:
+        offered = (
+            both.join(labels, "vertex").groupBy(F.col("neighbour").alias("vertex")).agg(F.min("label").alias("offer"))
         )
-        stepped = labels.join(neighbour_min, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("nmin", "label")).alias("label")
+        stepped = labels.join(offered, "vertex").select(
+            "vertex", F.col("label").alias("old"), F.least("label", "offer").alias("label")
         )
-        jumped = stepped.join(
-            stepped.select(F.col("vertex").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("vertex", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        next_hop = labels.select(F.col("vertex").alias("label"), F.col("label").alias("hop"))
+        stepped = stepped.join(next_hop, "label").select("vertex", "old", F.least("label", "hop").alias("label")).checkpoint()
+        labels = stepped.select("vertex", "label")
+        if stepped.where("label < old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
