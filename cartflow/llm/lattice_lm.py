@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cartflow.llm.text import held_out, stored
+from cartflow.llm.text import held_out, spread, stored
 from cartflow.llm.token_sums import count_tokens, sum_token_values
 
 #: The end of a document as a token; no word can hold white space.
@@ -118,7 +118,7 @@ def score_documents(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["token", "n", "learned", "score"])
 
     base = F.log10((F.col("learned") + 0.1) / F.lit(n_tokens + 0.1 * (distinct + 1)))
-    values = counted.select("token", "n", "learned").mapInArrow(run, "token binary, n long, learned long, score double")
+    values = spread(counted.select("token", "n", "learned"), "token").mapInArrow(run, "token binary, n long, learned long, score double")
     values = values.select("token", "n", (F.col("learned") > 0).cast("int").alias("n_known"), base.alias("base_score"), "score")
     values = stored(spark, values, "word-scores")
     sums = sum_token_values(documents, id_column, text_column, values, ["n_known", "base_score", "score"], tokens_of)

@@ -41,6 +41,11 @@ def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows to as many tasks as a shuffle has, before a step that makes much work of few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def held_out(id_column: str, folds: int):
     """True for the ids kept away from learning: CRC-32 of the id as text is divisible by ``folds``."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == 0, F.lit(False))

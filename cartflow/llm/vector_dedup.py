@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import spanning_links
-from cartflow.llm.text import stored
+from cartflow.llm.text import spread, stored
 from cartflow.operators.graph import connected_components
 
 #: Vectors that codebooks are fitted on, and vectors whose links are found by brute force, at most.
@@ -154,7 +154,7 @@ def _links(entries: DataFrame, grid: Grid, threshold: float) -> DataFrame:
                 [*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int64()))], ["entry", "copies", "vector", "cells"]
             )
 
-    placed = entries.select("entry", "copies", "vector").mapInArrow(place, "entry long, copies long, vector array<double>, cells array<long>")
+    placed = spread(entries.select("entry", "copies", "vector")).mapInArrow(place, "entry long, copies long, vector array<double>, cells array<long>")
     placed = stored(entries.sparkSession, placed, "placed-vectors").withColumn("home", F.get("cells", F.lit(0)))
     sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices"))
     member = F.struct("entry", "copies", "cells", "vector")
