@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ from cartflow.llm.text import as_bytes
 BLOCK, CHUNK = 1 << 16, 1 << 20
 
 #: Words that an encoder remembers, at most.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
+
+#: Words that are encoded in a row.
+ROW = 32
 
 
 class Encoder:
@@ -49,6 +53,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        added = {number: len(token.content.encode()) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()} | added  # a character stands for a byte
+        self.token_bytes = np.zeros(max(lengths) + 1, np.int64)
+        self.token_bytes[list(lengths)] = list(lengths.values())
         self._forget()
 
     def _forget(self) -> None:
@@ -59,19 +67,34 @@ class Encoder:
         self.opens = np.zeros(0, bool)  # starts with white space or a special token, or is empty
         self.closes = np.zeros(0, bool)  # ends with white space, or is empty
 
+    def _opens(self, word: str) -> bool:
+        return not word or word[0].isspace() or word.startswith(self.special)
+
+    def _closes(self, word: str) -> bool:
+        return not word or word[-1].isspace()
+
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         new = [word for word in words if word not in self.place]
-        encoded = self._whole([" " + word for word in new])
-        length = np.fromiter(map(len, encoded), np.int64, len(new))
+        opens, closes = [self._opens(word) for word in new], [self._closes(word) for word in new]
+        # words that can follow each other are encoded in rows, which the library does faster, and cut apart by their bytes
+        alone = [word for word, a, b in zip(new, opens, closes) if a or b]
+        new = [word for word, a, b in zip(new, opens, closes) if not (a or b)] + alone
+        rows = new[: len(new) - len(alone)]
+        encoded = self._whole([" " + " ".join(rows[at : at + ROW]) for at in range(0, len(rows), ROW)] + [" " + word for word in alone])
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(part, np.uint32) for part in encoded)])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in new], dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, length.sum())])
-        self.opens = np.concatenate([self.opens, [not w or w[0].isspace() or w.startswith(self.special) for w in new]]).astype(bool)
-        self.closes = np.concatenate([self.closes, [not w or w[-1].isspace() for w in new]]).astype(bool)
+        starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+        self.start = np.concatenate([self.start, len(self.ids) + starts])
+        self.length = np.concatenate([self.length, ends - starts])
+        self.ids = np.concatenate([self.ids, ids])
+        plain = np.zeros(len(rows), bool)
+        self.opens = np.concatenate([self.opens, plain, np.array([self._opens(word) for word in alone], bool)])
+        self.closes = np.concatenate([self.closes, plain, np.array([self._closes(word) for word in alone], bool)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them for the whole text without added tokens."""
@@ -86,7 +109,7 @@ class Encoder:
         out = []
         for text, head, ids, tail in zip(texts, heads, self._whole(heads), tails):
             at = np.fromiter(map(self.place.__getitem__, tail), np.int64, len(tail))
-            closes = np.concatenate([[not head or head[-1].isspace()], self.closes[at]])
+            closes = np.concatenate([[self._closes(head)], self.closes[at]])
             if (closes & np.append(self.opens[at], True))[: len(closes) if tail else 0].any():
                 out.append(np.array(self._whole([text])[0], np.uint32))
                 continue
@@ -96,6 +119,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model: bytes) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that words are remembered across tasks."""
+    return Encoder(model)
+
+
 def pack(ids: np.ndarray) -> list[bytes]:
     """Compressed byte planes of every block of ids, block after block."""
     compressor = zstandard.ZstdCompressor(level=3)
@@ -140,7 +169,7 @@ def write_tokens(
     )
 
     def run(batches):
-        encoder = Encoder(model.value)
+        encoder = shared_encoder(model.value)
         shard, chunk, n = TaskContext.get().partitionId(), 0, 0
         own, held = [], []
 
@@ -168,7 +197,7 @@ def write_tokens(
             yield row()
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = documents.select(id_column, text_column).repartitionByRange(partitions, id_column, text_column)
+    ordered = documents.select(id_column, text_column).repartitionByRange(partitions, id_column)
     ordered = ordered.sortWithinPartitions(id_column, text_column)
     ordered.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
 
