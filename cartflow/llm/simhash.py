@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.llm.components import spanning_links
-from cartflow.llm.text import as_bytes, stored
+from cartflow.llm.text import as_bytes, spread, stored
 from cartflow.operators.graph import connected_components
 
 #: Most fingerprints that are compared with each other in one step.
@@ -107,7 +107,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
     found = []
-    rows = prints.select("fingerprint").distinct().withColumn("free", F.lit(-1).cast("long"))
+    rows = spread(prints.select("fingerprint").distinct()).withColumn("free", F.lit(-1).cast("long"))
     while True:
         masks = [row.free for row in rows.select("free").distinct().collect()]  # at most one per variant, whatever the data
         narrower = [(mask, deletion_variants(mask & (1 << 64) - 1, distance)) for mask in masks]
@@ -122,12 +122,11 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             "fingerprint-buckets",
         )
         found.append(buckets.where((F.col("n") == 2) & _close("src", "dst", distance)).select("src", "dst"))
-        members = stored(
-            spark, variants.join(buckets.where("n > 2").select("free", "fixed", "n"), ["free", "fixed"]), "fingerprint-members"
-        )
+        crowded = buckets.where("n > 2").select("free", "fixed", "n").hint("merge")
+        members = stored(spark, variants.join(crowded, ["free", "fixed"]), "fingerprint-members")
         small = members.where(F.col("n") <= BUCKET).groupBy("free", "fixed").agg(F.collect_list("fingerprint").alias("members"))
         found.append(small.select("members").mapInArrow(bucket_links, "src long, dst long"))
-        rows = members.where(F.col("n") > BUCKET).select("fingerprint", "free").distinct()
+        rows = spread(members.where(F.col("n") > BUCKET).select("fingerprint", "free").distinct())
         if rows.isEmpty():
             break
     links = found[0]
