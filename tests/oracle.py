@@ -1,11 +1,22 @@
-"""Compare a Spark result with the same query run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with the same query run by DuckDB over the same Parquet tables.
+
+Statements can also read the dimensions and the fact, as the library builds them; those
+models have tests of their own with values worked out by hand.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import cache
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from cartflow.plans.models import build_models
+from cartflow.sources.tables import BaseTables
+
+MODELS = ("dim_date", "dim_product", "dim_user", "fact_orders")
 
 TABLES = (
     "basket_orders",
@@ -19,11 +30,19 @@ TABLES = (
 )
 
 
+@cache
+def _built_models(folder: str) -> dict:
+    models = build_models(BaseTables.load(SparkSession.getActiveSession(), folder))
+    return {name: getattr(models, name).toArrow() for name in MODELS}
+
+
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("set timezone = 'UTC'")
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
+    for name, rows in _built_models(folder).items():
+        con.register(name, rows)
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

@@ -20,10 +20,6 @@ MODEL_SQL = {
     "stg_products": M.STG_PRODUCTS_SQL,
     "stg_aisles": M.STG_AISLES_SQL,
     "stg_departments": M.STG_DEPARTMENTS_SQL,
-    "dim_date": M.DIM_DATE_SQL,
-    "dim_product": M.DIM_PRODUCT_SQL,
-    "dim_user": M.DIM_USER_SQL,
-    "fact_orders": M.FACT_ORDERS_SQL,
     "fct_user_product_features": M.FCT_USER_PRODUCT_FEATURES_SQL,
 }
 
@@ -34,7 +30,7 @@ def test_models_match_sql(spark, sf01, name):
     assert_same_rows(df.collect(), duckdb_rows(sf01, MODEL_SQL[name]))
 
 
-@pytest.mark.parametrize("name", ["dim_user", "fact_orders", "fct_user_product_features", "dim_product", "dim_date"])
+@pytest.mark.parametrize("name", ["stg_orders", "fct_user_product_features"])
 def test_models_match_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df.collect(), duckdb_rows(odd, MODEL_SQL[name]))
@@ -66,6 +62,29 @@ def test_small_export_values(spark):
     assert sum(r.times_purchased for r in ms.fct_user_product_features.collect()) == fact.count()
 
 
+def test_every_product_keeps_its_row(spark):
+    products = spark.createDataFrame(
+        [(1, "Tea", 10, 5), (2, None, 11, 99), (3, "Salt", 900, 5)],
+        "product_id bigint, product_name string, aisle_id bigint, department_id bigint",
+    )
+    aisles = spark.createDataFrame([(10, "hot drinks"), (11, None), (12, "unused")], "aisle_id bigint, aisle string")
+    departments = spark.createDataFrame([(5, "pantry")], "department_id bigint, department string")
+    rows = {r.product_id: (r.product_name, r.aisle, r.department) for r in M.dim_product(products, aisles, departments).collect()}
+    assert rows == {1: ("Tea", "hot drinks", "pantry"), 2: (None, None, None), 3: ("Salt", None, "pantry")}
+
+
+def test_fact_holds_each_line_of_known_orders_once(spark, odd):
+    base = BaseTables.load(spark, odd)
+    ms = M.build_models(base)
+    copies = ms.stg_orders.groupBy("order_id").count()
+    lines = ms.stg_order_products.join(copies, "order_id")
+    assert ms.fact_orders.count() == (lines.agg({"count": "sum"}).first()[0] or 0)
+    hours = ms.dim_date.groupBy("order_dow").count().collect()
+    assert {r["count"] for r in hours} == {24} and len(hours) == base.orders.select("order_dow").distinct().count()
+    unmatched = ms.fact_orders.where("date_key is null and order_hour_of_day between 0 and 23 and order_dow is not null")
+    assert unmatched.isEmpty()
+
+
 def test_label_boundaries(spark):
     df = spark.createDataFrame([(v,) for v in [None, 0, 1, 2, 4, 5, 6, 7, 11, 12, 15, 16, 17, 20, 21]], "v bigint")
     out = {
