@@ -2,10 +2,11 @@
 
 Values are worked out once per distinct token of the corpus and joined to the tokens'
 frequencies in each document. Frequent tokens, which make up most of any text, are
-joined inside the tasks that read the texts: a token is frequent if it is at least one
-in ``FREQUENT`` of all, so there are at most that many, and together they are at most
-that many times as long as an average token. All other tokens go through a shuffled
-equality join. None of them can be a hot key, as each is rarer than that.
+joined inside the tasks that read the texts: those that are at least one in ``FREQUENT``
+of all, of which there are at most that many, with a total length of at most that many
+average tokens; and, down to a number of occurrences that at most ``FREQUENT`` tokens
+reach, those of up to ``SHORT`` bytes. All other tokens go through a shuffled equality
+join. None of them can be a hot key, as each is rarer than one in ``FREQUENT``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from cartflow.llm.text import as_bytes
 
-FREQUENT = 1 << 18
+FREQUENT, SHORT = 1 << 18, 64
 
 #: Distinct tokens that a task counts before it passes the counts on, and tokens it looks up together.
 COUNTED, SLICE = 1 << 19, 1 << 20
@@ -58,6 +59,21 @@ def count_tokens(documents: DataFrame, text_column: str, learn, tokens: Tokens)
     return counted.groupBy("token").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
+def is_frequent(values: DataFrame):
+    """Condition on ``token`` and ``n`` that picks the frequent tokens."""
+    level = F.floor(F.log2(F.col("n").cast("double")) * 8)
+    levels = values.where("n > 0").groupBy(level.alias("level")).agg(F.count("*").alias("tokens"), F.sum("n").alias("n")).collect()
+    reached, least = 0, None  # at most 512 levels
+    for row in sorted(levels, key=lambda row: -row.level):
+        reached += row.tokens
+        if reached > FREQUENT:
+            break
+        least = row.level
+    total = sum(row.n for row in levels)
+    common = F.lit(False) if least is None else (level >= least) & (F.octet_length("token") <= SHORT)
+    return common | (F.col("n") * FREQUENT >= total)
+
+
 def sum_token_values(
     documents: DataFrame, id_column: str, text_column: str, values: DataFrame, names: list[str], tokens: Tokens
 ) -> DataFrame:
@@ -66,8 +82,8 @@ def sum_token_values(
     ``values`` has a row ``(token, n, *names)`` for every token of the documents, ``n``
     being its number of occurrences. Rows that share an id are summed into one.
     """
-    total = values.select(F.sum("n")).first()[0] or 0
-    frequent = values.where(F.col("n") * FREQUENT >= total).select("token", *names).toArrow()  # at most FREQUENT rows
+    chosen = is_frequent(values)
+    frequent = values.where(chosen).select("token", *names).toArrow()  # at most 2 * FREQUENT rows
     table = np.stack([frequent.column(name).to_numpy().astype(np.float64) for name in names] + [np.zeros(len(frequent))], axis=1)
     table = np.vstack([table, np.zeros(len(names) + 1)])  # the last row stands for all other tokens
     places = {token: place for place, token in enumerate(frequent.column("token").to_pylist())}
@@ -116,7 +132,7 @@ def sum_token_values(
                     start, n, own, n_bytes = number, 0, [], []
 
     parts = documents.select(id_column, text_column).mapInArrow(run, schema)
-    others = values.where(F.col("n") * FREQUENT < total).select("token", *[F.col(name).alias(f"{name}_each") for name in names])
+    others = values.where(~chosen).select("token", *[F.col(name).alias(f"{name}_each") for name in names])
     joined = parts.join(others, "token", "left")
     sums = [
         F.sum(F.col(name) + F.col("times") * F.coalesce(F.col(f"{name}_each").cast("double"), F.lit(0.0))).alias(name) for name in names
