@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.llm import decontamination, lattice_lm, line_dedup, mixing, quality, simhash, token_counts, token_store, url_filter
-from cartflow.llm.text import held_out
+from cartflow.llm.text import corpus_table, held_out
 from cartflow.llm.vector_dedup import near_duplicate_vectors
 from cartflow.session import new_run_dir
-from cartflow.sources.tables import read_table
 
 #: Texts that score below this are taken for bad ones.
 QUALITY_THRESHOLD = 0.3
@@ -43,13 +42,13 @@ def tokenizer_file(name: str) -> str:
 
 def learned_quality(spark: SparkSession, folder: str, documents: DataFrame) -> quality.QualityModel:
     """The quality model of a corpus, from its labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~held_out("doc_id", QUALITY_FOLDS))
+    labels = corpus_table(spark, folder, "labels").where(~held_out("doc_id", QUALITY_FOLDS))
     return quality.learn_quality(documents, labels)
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by compression with good and bad text."""
-    documents = read_table(spark, folder, "documents")
+    documents = corpus_table(spark, folder, "documents")
     scored = quality.score_quality(documents, learned_quality(spark, folder, documents))
     return scored.select(
         "doc_id",
@@ -61,52 +60,52 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the embeddings."""
-    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines of earlier ones, as a checksum."""
-    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    kept = line_dedup.drop_repeated_lines(corpus_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token ids and return what the written files hold of each document."""
     path = new_run_dir(spark, "tokens")
-    documents = read_table(spark, folder, "documents")
+    documents = corpus_table(spark, folder, "documents")
     token_store.write_tokens(documents, path, tokenizer_file("byte_bpe_50k.json"), END_ID)
     return token_store.read_documents(spark, path)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return simhash.near_duplicates(corpus_table(spark, folder, "documents"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address."""
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return url_filter.judge_urls(corpus_table(spark, folder, "pages"), URL_RULES)
 
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the corpus's language model."""
     vocabulary = tokenizer_file("piece_bpe_32k.model")
-    return lattice_lm.score_documents(read_table(spark, folder, "documents"), vocabulary, folds=LANGUAGE_FOLDS)
+    return lattice_lm.score_documents(corpus_table(spark, folder, "documents"), vocabulary, folds=LANGUAGE_FOLDS)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context window."""
-    return token_counts.count_document_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return token_counts.count_document_tokens(corpus_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the training mix takes of every document."""
-    return mixing.mix_sources(read_table(spark, folder, "documents")).drop("mix_key")
+    return mixing.mix_sources(corpus_table(spark, folder, "documents")).drop("mix_key")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat passages of benchmark items."""
-    hits = decontamination.benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hits = decontamination.benchmark_hits(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
     return hits.select(
         "doc_id",
         "n_words",

@@ -6,11 +6,16 @@ A-Z, which is the word definition that the word-based operators share.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.session import new_run_dir
+from cartflow.sources.tables import read_table
 
 #: White space that separates words and is stripped from lines.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -18,6 +23,26 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Applications that have been sent the library.
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once an application, so that tasks can import it."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).resolve().parents[1]
+        archive = f"{tempfile.mkdtemp(prefix='library-')}/{package.name}"
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+        _SHIPPED.add(context.applicationId)
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder``, with the library at hand on the executors."""
+    ship_library(spark)
+    return read_table(spark, folder, name)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a string column; NULL becomes the empty text."""
     binary = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
