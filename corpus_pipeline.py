@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.llm import decontamination, jobs, mixing, quality, simhash, token_store
-from cartflow.llm.text import stored
+from cartflow.llm.text import corpus_table, stored
 from cartflow.session import new_run_dir
-from cartflow.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that repeat no passage of a benchmark item."""
-    hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    hits = decontamination.benchmark_hits(docs, corpus_table(spark, sf_dir, "benchmark"))
     return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir`` and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(spark, stage(spark, docs, sf_dir), name.split()[0].lower())
     return docs
