@@ -14,8 +14,10 @@ be read on its own.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -52,71 +54,49 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        added = {number: len(token.content.encode()) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
-        lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()} | added  # a character stands for a byte
+        added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}  # a character stands for a byte
+        lengths |= {number: len(token.encode()) for number, token in added.items()}
         self.token_bytes = np.zeros(max(lengths) + 1, np.int64)
         self.token_bytes[list(lengths)] = list(lengths.values())
-        self._forget()
+        special = "|".join(map(re.escape, added.values())) or r"\Z"
+        self.special = re.compile(special)
+        # a space with white space or the text's start before it, and white space, a special token or the text's end behind it
+        self.unsafe = re.compile(rf" (?=\s|\Z|{special})(?<!\S )")
+        self.place: dict[str, bytes] = {}  # ids of the words that were met lately
+        self.older: dict[str, bytes] = {}  # and of those met before them
 
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.start = np.zeros(0, np.int64)
-        self.length = np.zeros(0, np.int64)
-        self.opens = np.zeros(0, bool)  # starts with white space or a special token, or is empty
-        self.closes = np.zeros(0, bool)  # ends with white space, or is empty
-
-    def _opens(self, word: str) -> bool:
-        return not word or word[0].isspace() or word.startswith(self.special)
-
-    def _closes(self, word: str) -> bool:
-        return not word or word[-1].isspace()
-
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(encoded.ids, "<u4").tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.place]
-        opens, closes = [self._opens(word) for word in new], [self._closes(word) for word in new]
+        met = words & self.older.keys()
+        self.place.update((word, self.older[word]) for word in met)
+        words = words - met
         # words that can follow each other are encoded in rows, which the library does faster, and cut apart by their bytes
-        alone = [word for word, a, b in zip(new, opens, closes) if a or b]
-        new = [word for word, a, b in zip(new, opens, closes) if not (a or b)] + alone
-        rows = new[: len(new) - len(alone)]
-        encoded = self._whole([" " + " ".join(rows[at : at + ROW]) for at in range(0, len(rows), ROW)] + [" " + word for word in alone])
-        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(part, np.uint32) for part in encoded)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in new], dtype=np.int64)
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-        self.start = np.concatenate([self.start, len(self.ids) + starts])
-        self.length = np.concatenate([self.length, ends - starts])
-        self.ids = np.concatenate([self.ids, ids])
-        plain = np.zeros(len(rows), bool)
-        self.opens = np.concatenate([self.opens, plain, np.array([self._opens(word) for word in alone], bool)])
-        self.closes = np.concatenate([self.closes, plain, np.array([self._closes(word) for word in alone], bool)])
+        alone = [word for word in words if not word or word != word.strip() or self.special.search(word)]
+        rows = list(words.difference(alone))
+        self.place.update(zip(alone, self._whole([" " + word for word in alone])))
+        ids = b"".join(self._whole([" " + " ".join(rows[at : at + ROW]) for at in range(0, len(rows), ROW)]))
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in rows], dtype=np.int64)
+        ends = 4 * (np.searchsorted(np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")]), word_ends) + 1)
+        self.place.update((word, ids[start:end]) for word, start, end in zip(rows, [0, *ends.tolist()], ends.tolist()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them for the whole text without added tokens."""
-        heads, tails = [], []
-        for text in texts:
-            head, *tail = text.split(" ")
-            heads.append(head)
-            tails.append(tail)
-        if len(self.place) > REMEMBERED:
-            self._forget()
-        self._learn(set().union(*tails))
-        out = []
-        for text, head, ids, tail in zip(texts, heads, self._whole(heads), tails):
-            at = np.fromiter(map(self.place.__getitem__, tail), np.int64, len(tail))
-            closes = np.concatenate([[self._closes(head)], self.closes[at]])
-            if (closes & np.append(self.opens[at], True))[: len(closes) if tail else 0].any():
-                out.append(np.array(self._whole([text])[0], np.uint32))
-                continue
-            length = self.length[at]
-            index = np.repeat(self.start[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
-            out.append(np.concatenate([np.array(ids, np.uint32), self.ids[index]]))
-        return out
+        if len(self.place) > REMEMBERED // 2:
+            self.older, self.place = self.place, {}
+        whole = [self.unsafe.search(text) is not None for text in texts]
+        words = [[text] if uncut else text.split(" ") for text, uncut in zip(texts, whole)]
+        heads = self._whole([first for first, *_ in words])
+        new = set()
+        for _, *tail in words:
+            new.update(filterfalse(self.place.__contains__, tail))
+        if new:
+            self._learn(new)
+        return [
+            np.frombuffer(head + b"".join(map(self.place.__getitem__, tail)), "<u4") for head, (_, *tail) in zip(heads, words)
+        ]
 
 
 @lru_cache(maxsize=1)
