@@ -241,6 +241,11 @@ class RunLogTable:
         return self.commit(run_id, attempt, rows.schema if target is None else target, stats["rows"], stats["mark"])
 
 
+def _version(folder_name: str) -> int:
+    """Version number of a folder ``v=<n>`` or ``v=<n>.<attempt>``."""
+    return int(folder_name[2:].split(".")[0])
+
+
 class VersionedTable:
     """A table rewritten as a whole into numbered versions; the newest committed wins.
 
@@ -253,16 +258,17 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _committed(self) -> dict[int, str]:
+        """Folder name of every committed version."""
+        names = [name for name in fs.list_names(self.spark, self.path) if name.startswith("v=")]
+        return {_version(name): name for name in names if fs.has_success_marker(self.spark, f"{self.path}/{name}")}
+
     def versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith("v=") and fs.has_success_marker(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(self._committed())
 
     def current_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.path}/v={v[-1]:06d}" if v else None
+        committed = self._committed()
+        return f"{self.path}/{committed[max(committed)]}" if committed else None
 
     def read(self) -> DataFrame:
         p = self.current_path()
@@ -274,14 +280,21 @@ class VersionedTable:
         return n in self.versions()
 
     def write_version(self, df: DataFrame, n: int) -> str:
-        """Write ``df`` as version ``n`` (numbers chosen by the caller, e.g. a batch id)."""
-        folder = f"{self.path}/v={n:06d}"
+        """Write ``df`` as version ``n`` (numbers chosen by the caller, e.g. a batch id).
+
+        What a stopped write of the same version left behind stays aside, unread: the
+        new attempt gets a folder of its own, ``v=<n>.<attempt>``.
+        """
+        attempts = [name for name in fs.list_names(self.spark, self.path) if name.startswith("v=") and _version(name) == n]
+        if n in self._committed():
+            raise FileExistsError(f"version {n} of {self.path} is already committed")
+        folder = f"{self.path}/v={n:06d}" + (f".{len(attempts)}" if attempts else "")
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the next version; numbers of stopped writes are not reused."""
-        taken = [int(n[2:]) for n in fs.list_names(self.spark, self.path) if n.startswith("v=")]
+        taken = [_version(n) for n in fs.list_names(self.spark, self.path) if n.startswith("v=")]
         nxt = max(taken) + 1 if taken else 1
         folder = f"{self.path}/v={nxt:06d}"
         writer = df.write.mode("errorifexists")

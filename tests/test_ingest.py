@@ -77,6 +77,13 @@ def test_records_bind_by_header_and_keep_text(spark):
     assert [r.product_name for r in products] == ['Tortillas, 8" Flour', "Two\nlines", " spaced "]
 
 
+def test_long_quoted_fields_are_split(spark):
+    texts = ["x" * 100_000, '"' * 50_000, "a,b\n" * 25_000]
+    records = spark.createDataFrame([(i, f'{i},"{text.replace(chr(34), chr(34) * 2)}",z') for i, text in enumerate(texts)], "i int, record string")
+    got = {row.i: row.fields for row in records.select("i", CD.split_fields(records.record).alias("fields")).collect()}
+    assert got == {i: [str(i), text, "z"] for i, text in enumerate(texts)}
+
+
 def test_inferred_types_pin_the_hour(spark):
     got = {(r.drop_id, r.file_name, r.column_name): r.data_type for r in CD.inferred_types(_drops(spark)).collect()}
     assert got[(1, "orders.csv", "order_hour_of_day")] == "string"

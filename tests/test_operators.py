@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cartflow.operators.feed import latest_versions
-from cartflow.operators.incremental import SchemaDriftError, check_schema, schema_diff, upsert
+from cartflow.operators.incremental import SchemaDriftError, VersionedTable, check_schema, schema_diff, upsert
 from cartflow.operators.relational import ordered_scan, top_k
 from cartflow.operators.sampling import sample_keys
 
@@ -55,6 +55,17 @@ def test_upsert_replaces_matching_keys(spark):
     assert got == [(1, 1, "new"), (1, 2, "keep"), (2, 1, "add")]
 
 
+def test_version_is_written_again_after_a_stopped_write(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/restarted")
+    table.write_version(spark.range(3), 1)
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/restarted/v=000002")
+    assert table.read().count() == 3
+    table.write_version(spark.range(5), 2)
+    assert (table.versions(), table.read().count()) == ([1, 2], 5)
+    table.write(spark.range(6))
+    assert (table.versions(), table.read().count()) == ([1, 2, 3], 6)
+
+
 def test_schema_guard_ignores_case_order_and_nullability(spark):
     a = spark.createDataFrame([(1, "x")], "id bigint, name string").schema
     b = spark.createDataFrame([("x", 1)], "NAME string, ID bigint").schema
