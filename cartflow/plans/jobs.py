@@ -20,6 +20,7 @@ from cartflow.plans import mining as MN
 from cartflow.plans import ml as ML
 from cartflow.plans import models as M
 from cartflow.plans import reports as R
+from cartflow.plans import upkeep as U
 from cartflow.plans.marts import row_counts
 from cartflow.session import ensure_shared_checkpoints, new_run_dir
 from cartflow.streaming import feed_stream as ST
@@ -253,30 +254,49 @@ def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return fact
 
 
+def reconcile_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the fact incrementally, repair what that missed, and report the repaired lines."""
+    base, feed = BaseTables.load(spark, folder), read_feed(spark, folder)
+    store = MT.FactStore(spark, f"{new_run_dir(spark, 'reconcile_fact')}/fact_orders")
+    L.load_fact_incrementally(spark, base, feed, store.new_generation().path)
+    return U.reconcile_fact(spark, store, L.full_fact(base, feed))
+
+
 # --------------------------------------------------------------------------- ingestion and sampling
 
 
+def _parsed_drops(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """The records of all delivered files, parsed once and stored below ``root``."""
+    CD.parsed_files(lines).write.parquet(f"{root}/_parsed")
+    return spark.read.parquet(f"{root}/_parsed")
+
+
 def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivered file as a typed raw table; return the per-file report.
 
-    Records are parsed once into a staging folder. Drops land in order, so each raw
-    table ends as the file of the latest drop that loaded it; a failed or skipped
-    file leaves the previous version in place. Only that final version of each
-    table is written.
+    Records are parsed once into a staging folder. Drops land in order, each loaded
+    file as a new version of its raw table, so the table ends as the latest loaded
+    file; a failed or skipped file leaves the previous version in place.
     """
     lines = read_csv_drops(spark, folder)
     root = new_run_dir(spark, "ingest_csv_drops")
-    CD.parsed_files(lines).write.parquet(f"{root}/_parsed")
-    parsed = spark.read.parquet(f"{root}/_parsed")
+    parsed = _parsed_drops(spark, lines, root)
     report = land(spark, CD.file_report(lines, parsed), root, "drop_report")
-    latest = report.where(F.col("status") == "loaded").groupBy("file_name").agg(F.max("drop_id").alias("drop_id"))
-    for row in latest.collect():
+    for row in report.where(F.col("status") == "loaded").orderBy("drop_id", "file_name").collect():
         name = row.file_name.removesuffix(".csv")
         rows = CD.typed_records(parsed.where(F.col("drop_id") == row.drop_id), row.file_name)
         land(spark, rows.select(*RAW_SCHEMAS[name].names), root, RAW_TABLE_OF_FILE[name])
     return report
 
 
+def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every product's catalogue entry over the product files that load."""
+    lines = read_csv_drops(spark, folder).where(F.col("file_name") == "products.csv")
+    parsed = _parsed_drops(spark, lines, new_run_dir(spark, "dim_product_history"))
+    loaded = CD.file_report(lines, parsed).where((F.col("file_name") == "products.csv") & (F.col("status") == "loaded"))
+    return U.product_history(CD.typed_records(parsed, "products.csv").join(loaded.select("drop_id"), "drop_id", "left_semi"))
+
+
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return CD.inferred_types(read_csv_drops(spark, folder))
 
@@ -299,15 +319,16 @@ def sample_related_users(spark: SparkSession, folder: str, n: int = SAMPLE_USERS
     root = new_run_dir(spark, "sample_related_users")
     for name, df in sample.items():
         write_csv(df, f"{root}/{name}")
-    written = {name: spark.read.options(**READ_OPTIONS).csv(f"{root}/{name}") for name in sample}
+    written = {name: spark.read.options(**READ_OPTIONS, multiLine=True).csv(f"{root}/{name}") for name in sample}
     return row_counts(written, "table_name")
 
 
 # --------------------------------------------------------------------------- the daily job
 
 
-def build_marts(spark: SparkSession, folder: str) -> DataFrame:
-    return MT.build_marts(spark, BaseTables.load(spark, folder), new_run_dir(spark, "build_marts"))
+def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Build all models in ``warehouse``, by default a fresh one; report rows per model."""
+    return MT.build_marts(spark, BaseTables.load(spark, folder), warehouse or new_run_dir(spark, "build_marts"))
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,12 +343,14 @@ def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog({**raw, **M.build_models(base).by_name()})
 
 
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily job and return its check report, also when checks fail."""
-    try:
-        return MT.daily_refresh(spark, BaseTables.load(spark, folder), new_run_dir(spark, "daily_refresh"))
-    except MT.DailyRefreshFailed as failed:
-        return failed.report
+def daily_refresh(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Run the daily job on a lasting warehouse; raise after publishing when a check fails."""
+    return MT.daily_refresh(spark, BaseTables.load(spark, folder), warehouse)
+
+
+def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the daily job on a fresh warehouse and return its check report, whatever it says."""
+    return MT.daily_refresh(spark, BaseTables.load(spark, folder), new_run_dir(spark, "daily_report"), strict=False)
 
 
 # --------------------------------------------------------------------------- streaming
@@ -361,9 +384,26 @@ def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the feature table from the feed and compare it with the version it replaces."""
+    models = _models(spark, folder)
+    before = land(spark, models.fct_user_product_features, new_run_dir(spark, "feature_table_drift"), "replaced")
+    return U.feature_drift(before, stream_feature_refresh(spark, folder), models.dim_user)
+
+
 # --------------------------------------------------------------------------- basket mining and estimates
 
 
+def weekly_reorder_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    return R.reorder_cohorts(M.base_fact(base), base.products)
+
+
+def replenishment_due(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    return R.replenishment_due(M.base_fact(base), base.orders)
+
+
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return MN.product_pair_counts(M.base_fact(BaseTables.load(spark, folder)))
 
@@ -418,11 +458,12 @@ def next_basket_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return ML.product_recommendations(M.base_fact(BaseTables.load(spark, folder)))
+    fact = M.base_fact(BaseTables.load(spark, folder))
+    return ML.product_recommendations(spark, fact, new_run_dir(spark, "product_recommendations"))
 
 
 def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    return ML.product_embeddings(M.base_fact(BaseTables.load(spark, folder)))
+    return ML.product_embeddings(spark, M.base_fact(BaseTables.load(spark, folder)), new_run_dir(spark, "product_embeddings"))
 
 
 def user_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,16 +165,14 @@ def attach_date_key(rows: DataFrame, observed_days: DataFrame | None = None) ->
     dim_date holds every observed weekday with hours 0-23, so a row has a time key
     exactly when its hour is in 0-23 and its weekday is observed. When the rows'
     orders are the ones dim_date was built from (``observed_days`` is None) the
-    weekday test always holds and no join is needed. Otherwise the observed days
-    (a handful of rows) are looked up with a left join that adaptive execution
-    turns into a broadcast from the measured size.
+    weekday test always holds. Otherwise the observed days, a handful of values, are
+    fetched as one array by a scalar subquery, so the rows are never shuffled by weekday.
     """
     valid_hour = F.col("order_hour_of_day").between(0, 23) & F.col("order_dow").isNotNull()
     if observed_days is None:
         return rows.withColumn("date_key", F.when(valid_hour, date_key()))
-    days = observed_days.select("order_dow").distinct().withColumn("_day_seen", F.lit(True))
-    joined = rows.join(days, "order_dow", "left")
-    return joined.withColumn("date_key", F.when(valid_hour & F.col("_day_seen"), date_key())).drop("_day_seen")
+    days = observed_days.agg(F.collect_set("order_dow")).scalar()
+    return rows.withColumn("date_key", F.when(valid_hour & F.array_contains(days, F.col("order_dow")), date_key()))
 
 
 def fact_orders(order_products: DataFrame, orders: DataFrame) -> DataFrame:

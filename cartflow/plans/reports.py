@@ -207,6 +207,57 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# --------------------------------------------------------------------------- reorder habits
+
+
+def reorder_cohorts(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Reorder rate per order number of the users and department of the products.
+
+    A product listed under several departments counts for the smallest id; products
+    that aren't listed form the NULL department.
+    """
+    department = product_attributes(products).select("product_id", "department_id")
+    cohorts = fact.join(department, "product_id", "left").groupBy("order_number", "department_id").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reordered") == 1).alias("reorders"),
+    )
+    return cohorts.withColumn("reorder_rate", F.col("reorders") / F.col("lines"))
+
+
+def replenishment_due(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Whether each product that a user bought at least twice is due again.
+
+    A user's calendar adds up the gaps between their orders; a missing gap is no time,
+    and repeated rows of an order count once. The product is due when the time since the
+    last purchase has reached the mean time between purchases.
+    """
+    gaps = orders.groupBy("user_id", "order_number").agg(F.coalesce(F.max("days_since_prior_order"), F.lit(0.0)).alias("gap"))
+    user = Window.partitionBy("user_id")
+    calendar = gaps.select(
+        "user_id",
+        "order_number",
+        F.sum("gap").over(user.orderBy("order_number")).alias("day"),
+        F.sum("gap").over(user).alias("today"),
+    )
+    bought = fact.select("user_id", "product_id", "order_number").distinct().join(calendar, ["user_id", "order_number"])
+    rhythm = bought.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.min_by("day", "order_number").alias("first"),
+        F.max_by("day", "order_number").alias("last"),
+        F.max("today").alias("today"),
+    )
+    interval, since = F.try_divide(F.col("last") - F.col("first"), F.col("purchases") - 1), F.col("today") - F.col("last")
+    return rhythm.where(F.col("purchases") >= 2).select(
+        "user_id",
+        "product_id",
+        "purchases",
+        interval.alias("mean_interval_days"),
+        since.alias("days_since_last"),
+        (since >= interval).alias("due"),
+    )
+
+
 # --------------------------------------------------------------------------- oracle SQL
 
 _FACT = MODELS_CTE_SQL

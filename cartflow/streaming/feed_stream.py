@@ -166,8 +166,9 @@ def stream_hourly_line_counts(spark: SparkSession, feed_path: str, path: str, ma
     result joins the three tables.
     """
     schema = spark.read.parquet(feed_path).schema
+    seconds = F.unix_seconds("landed_at")  # whole UTC hours, whatever the session's time zone
     arrivals = stream_source(spark, feed_path, schema, max_files_per_trigger).select(
-        F.date_trunc("hour", "landed_at").alias("window_start"), "feed_seq", "order_id"
+        F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("window_start"), "feed_seq", "order_id"
     )
     counted = {
         "rows": arrivals,
