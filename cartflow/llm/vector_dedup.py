@@ -6,8 +6,10 @@ vector is stored in the cell of its two nearest codewords. A search visits cells
 order of their distance, the sum of two distances that are sorted on their own
 (multi-sequence traversal). How many cells are needed is measured: the links of a sample
 of vectors are found by brute force over all vectors, and cells are visited until the
-target share of those links would be found. What lies in the visited cells is verified
-by its exact cosine.
+target share would be found, counted by link, by vector and by group, so that one large
+group can't hide what small ones need. Where the sample has links of few groups, links at
+the threshold are made up from it and measured too. What lies in the visited cells is
+verified by its exact cosine.
 
 Equal vectors are one entry, whatever their number. A cell's vectors are compared in
 blocks, and large cells have many blocks in many tasks. Blocks give counts and spanning
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import spanning_links
@@ -33,6 +35,9 @@ from cartflow.operators.graph import connected_components
 #: Vectors that codebooks are fitted on, and vectors whose links are found by brute force, at most.
 FITTED, MEASURED = 1 << 15, 1024
 
+#: Groups whose links are measured, at least; with fewer, made links are measured too.
+GROUPS = 256
+
 #: Vectors to a cell on average, and codewords to a half, at most.
 CELL, CODEWORDS = 64, 1024
 
@@ -72,17 +77,14 @@ class Grid:
         cell = order_a[:, i] * len(self.second) + order_b[:, j]
         return np.take_along_axis(cell, nearest, 1)
 
-    def ranks(self, query: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """How many cells a search for ``query`` visits until it reaches the cell of ``found``, row by row."""
-        a, b = self.distances(query)
-        home_a, home_b = (part.argmin(axis=1) for part in self.distances(found))
-        rows = np.arange(len(query))
-        reached = a[rows, home_a] + b[rows, home_b]
+    def ranks(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells a search for each query visits until it reaches the cell given for it."""
+        a, b = self.distances(queries)
+        word_a, word_b = np.divmod(cells, len(self.second))
+        rows = np.arange(len(queries))
+        left = (a[rows, word_a] + b[rows, word_b])[:, None] - a + 1e-12
         b = np.sort(b, axis=1)
-        rank = np.zeros(len(query), np.int64)
-        for word in range(a.shape[1]):
-            rank += (b <= (reached - a[:, word])[:, None] + 1e-12).sum(axis=1)
-        return np.maximum(rank, 1)
+        return np.array([max(1, np.searchsorted(b[row], left[row], "right").sum()) for row in rows], np.int64)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -105,6 +107,18 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     return rows.where(F.size("vector") == F.lit(length))
 
 
+def made_links(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors whose cosine is ``threshold``: one of each group in ``points``, and it moved towards another."""
+    near = points @ points.T >= threshold
+    np.fill_diagonal(near, True)
+    points = points[near.argmax(axis=1) == np.arange(len(points))]
+    others = np.roll(points, 1, axis=0)
+    aside = others - (others * points).sum(axis=1)[:, None] * points
+    length = np.sqrt((aside**2).sum(axis=1))
+    points, aside = points[length > 1e-6], aside[length > 1e-6] / length[length > 1e-6][:, None]
+    return points, threshold * points + max(0.0, 1 - threshold**2) ** 0.5 * aside
+
+
 def fit_grid(entries: DataFrame, threshold: float, recall: float, seed: int, least_visits: int = 8) -> Grid:
     """Codebooks from up to ``FITTED`` vectors, and the visits that reach ``recall`` for up to ``MEASURED`` of them."""
     n = entries.count()
@@ -123,23 +137,41 @@ def fit_grid(entries: DataFrame, threshold: float, recall: float, seed: int, lea
     keys, points = queries.column("entry").to_numpy(), _matrix(queries.column("vector").combine_chunks())
     sent = entries.sparkSession.sparkContext.broadcast((grid, keys, points))
 
-    def run(batches):
+    def linked_cells(batches):
         grid, keys, points = sent.value
         for batch in batches:
             own, entry = _matrix(batch.column(1)), batch.column(0).to_numpy()
             row, query = np.nonzero((own @ points.T >= threshold) & (entry[:, None] != keys[None, :]))
-            for at in range(0, len(row), 1 << 14):
-                part = slice(at, at + (1 << 14))
-                rank, times = np.unique(grid.ranks(points[query[part]], own[row[part]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(rank), pa.array(times)], ["rank", "n"])
-
-    ranks = entries.select("entry", "vector").mapInArrow(run, "rank long, n long").groupBy("rank").agg(F.sum("n").alias("n"))
-    found = sorted((row["rank"], row["n"]) for row in ranks.collect())  # at most one row per cell
-    total, reached, visits = sum(times for _, times in found), 0, least_visits
-    for rank, times in found:
-        if reached < recall * total:
-            visits = max(visits, rank)
-        reached += times
+            linked, at = np.unique(row, return_inverse=True)
+            cells = grid.nearest_cells(own[linked])[at, 0]
+            found, times = np.unique(np.stack([query, cells]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(times)], ["query", "cell", "n"])
+
+    def rank_cells(batches):
+        grid, _, points = sent.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1 << 12):
+                query, cell, n = batch.slice(at, 1 << 12).columns
+                rank = grid.ranks(points[query.to_numpy()], cell.to_numpy())
+                yield pa.RecordBatch.from_arrays([query, pa.array(rank), n], ["query", "rank", "n"])
+
+    found = entries.select("entry", "vector").mapInArrow(linked_cells, "query long, cell long, n long")
+    found = found.groupBy("query", "cell").agg(F.sum("n").alias("n")).mapInArrow(rank_cells, "query long, rank long, n long")
+    found = found.withColumn("links", F.sum("n").over(Window.partitionBy("query")))
+    # a link counts 1, then 1 / links for each vector to count alike, then 1 / links**2 for each group
+    weights = [F.sum(F.col("n") / F.pow("links", F.lit(power))) for power in range(3)]
+    shares = np.array(sorted(found.groupBy("rank").agg(*weights).collect()), float).reshape(-1, 4)  # at most one row per cell
+    measured = [(shares[:, 0], shares[:, column]) for column in (1, 2, 3)] if len(shares) else []
+    if shares[:, 3].sum() < GROUPS:
+        one, other = made_links(points, threshold)
+        if len(one):
+            # either search finds the link
+            ranks = np.minimum(*(grid.ranks(a, grid.nearest_cells(b)[:, 0]) for a, b in ((one, other), (other, one))))
+            measured.append((np.sort(ranks), np.ones(len(ranks))))
+    visits = least_visits
+    for ranks, weight in measured:
+        reached = np.cumsum(weight)
+        visits = max(visits, int(ranks[np.searchsorted(reached, recall * reached[-1])]))
     return Grid(grid.first, grid.second, min(visits, len(grid.first) * len(grid.second)))
 
 
@@ -203,7 +235,8 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest
     id that links lead to, and ``kept`` marks the vector with that id. Every reported link
-    is exact; ``recall`` is the share of links that the search must find. Vectors without
+    is exact; ``recall`` is the share of links that the search must find, in all and on
+    average over vectors and groups. Vectors without
     a cosine (see :func:`usable_vectors`) link with nothing. Rows with the same vector link
     with each other, also if they have the same id.
     """

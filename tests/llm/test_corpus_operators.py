@@ -322,6 +322,21 @@ def test_vector_links_against_brute_force(spark):
     assert all((got[5000 + i].n_links, got[5000 + i].component_id, got[5000 + i].kept) == (0, 5000 + i, True) for i in range(len(odd)))
 
 
+@pytest.mark.parametrize("pairs", [1500, 80])
+def test_pairs_are_found_beside_a_large_group(spark, monkeypatch, pairs):
+    """A third of the vectors are near copies; pairs are common, or too rare for the sample to show what they need."""
+    monkeypatch.setattr(vector_dedup, "CELL", 4)
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    near = lambda x, cosine: unit(x + unit(rng.normal(size=x.shape)) * (1 / cosine**2 - 1) ** 0.5)
+    single = unit(rng.normal(size=(6000 - pairs, 64)))
+    points = np.concatenate([single[:pairs], near(single[:pairs], 0.92), single[pairs:], near(np.repeat(unit(rng.normal(size=(1, 64))), 3000, axis=0), 0.998)])
+    entries = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "entry long, vector array<double>")
+    grid = vector_dedup.fit_grid(entries, 0.9, 0.99, 11)
+    one, other = grid.nearest_cells(points[:pairs]), grid.nearest_cells(points[pairs : 2 * pairs])
+    assert ((one == other[:, :1]).any(axis=1) | (other == one[:, :1]).any(axis=1)).mean() >= 0.98
+
+
 # --------------------------------------------------------------------------- addresses
 
 
