@@ -175,6 +175,25 @@ def fit_grid(entries: DataFrame, threshold: float, recall: float, seed: int, lea
     return Grid(grid.first, grid.second, min(visits, len(grid.first) * len(grid.second)))
 
 
+def _blocks(placed: DataFrame) -> DataFrame:
+    """``(home, searchers, stock)``: what to compare, with about ``BLOCK`` vectors on either side.
+
+    A cell's searchers are counted apart from its stock: a crowd next door can visit a cell that stores little.
+    """
+    sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices"))
+    crowds = placed.select(F.explode("cells").alias("home")).groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("groups"))
+    sizes = sizes.join(crowds, "home")
+    member = F.struct("entry", "copies", "cells", "vector")
+    stock = placed.join(sizes, "home").withColumn("slice", F.pmod(F.hash("entry"), "slices"))
+    stock = stock.groupBy("home", "slice").agg(F.collect_list(member).alias("stock"))
+    visits = placed.select("entry", "copies", "vector", F.col("home").alias("from"), F.explode("cells").alias("home")).join(sizes, "home")
+    visits = visits.withColumn("group", F.pmod(F.hash("entry"), "groups")).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    )
+    visits = visits.groupBy("home", "slice", "group").agg(F.collect_list(F.struct("entry", "copies", "from", "vector")).alias("searchers"))
+    return visits.join(stock, ["home", "slice"]).select("home", "searchers", "stock")
+
+
 def _links(entries: DataFrame, grid: Grid, threshold: float) -> DataFrame:
     """``(src, dst, n)``: spanning links with n = 0, and parts of ``src``'s number of links with dst = src."""
     sent = entries.sparkSession.sparkContext.broadcast(grid)
@@ -188,17 +207,7 @@ def _links(entries: DataFrame, grid: Grid, threshold: float) -> DataFrame:
 
     placed = spread(entries.select("entry", "copies", "vector")).mapInArrow(place, "entry long, copies long, vector array<double>, cells array<long>")
     placed = stored(entries.sparkSession, placed, "placed-vectors").withColumn("home", F.get("cells", F.lit(0)))
-    sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices"))
-    member = F.struct("entry", "copies", "cells", "vector")
-    stock = placed.join(sizes, "home").withColumn("slice", F.pmod(F.hash("entry"), "slices"))
-    stock = stock.groupBy("home", "slice").agg(F.collect_list(member).alias("stock"))
-    visits = placed.select("entry", "copies", "vector", F.col("home").alias("from"), F.explode("cells").alias("home")).join(sizes, "home")
-    # searchers are dealt to blocks by their own cell, which keeps those that find the same vectors together
-    visits = visits.withColumn("group", F.pmod(F.hash("entry"), F.lit(4) * F.col("slices"))).withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    )
-    visits = visits.groupBy("home", "slice", "group").agg(F.collect_list(F.struct("entry", "copies", "from", "vector")).alias("searchers"))
-    pairs = visits.join(stock, ["home", "slice"]).select("home", "searchers", "stock")
+    pairs = _blocks(placed)
 
     def verify(batches):
         for batch in batches:

@@ -337,6 +337,16 @@ def test_pairs_are_found_beside_a_large_group(spark, monkeypatch, pairs):
     assert ((one == other[:, :1]).any(axis=1) | (other == one[:, :1]).any(axis=1)).mean() >= 0.98
 
 
+def test_searchers_of_a_small_cell_are_dealt_out(spark, monkeypatch):
+    """Many vectors of one cell visit a neighbour that stores a single one."""
+    monkeypatch.setattr(vector_dedup, "BLOCK", 16)
+    rows = [(i, 1, [1.0, 0.0], [7, 8], 7) for i in range(1000)] + [(1000, 1, [0.0, 1.0], [8, 7], 8)]
+    placed = spark.createDataFrame(rows, "entry long, copies long, vector array<double>, cells array<long>, home long")
+    blocks = vector_dedup._blocks(placed).selectExpr("home", "size(searchers) searchers", "size(stock) stock").collect()
+    assert max(max(block.searchers, block.stock) for block in blocks) <= 3 * 16
+    assert sum(block.searchers * block.stock for block in blocks) == 1001 * 1001
+
+
 # --------------------------------------------------------------------------- addresses
 
 
