@@ -22,17 +22,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score_quality(docs, model, keep="all").where(F.col("score") >= jobs.QUALITY_THRESHOLD).select(*docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, since ids can be NULL or repeated."""
+    return stored(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id, one without an id only if none has one."""
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that repeat no passage of a benchmark item."""
-    hits = decontamination.benchmark_hits(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(spark, docs)
+    hits = decontamination.benchmark_hits(rows, corpus_table(spark, sf_dir, "benchmark"), "row_key")
+    return rows.join(hits.where("n_hit > 0").select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
