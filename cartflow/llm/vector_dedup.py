@@ -11,6 +11,9 @@ group can't hide what small ones need. Where the sample has links of few groups,
 the threshold are made up from it and measured too. What lies in the visited cells is
 verified by its exact cosine.
 
+Vectors of different lengths have no cosine. Each length has its own grid, or one cell
+when its vectors are few.
+
 Equal vectors are one entry, whatever their number. A cell's vectors are compared in
 blocks, and large cells have many blocks in many tasks. Blocks give counts and spanning
 links, never all pairs.
@@ -23,6 +26,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -96,15 +100,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``(id, vector)`` of the rows whose vector has a cosine with others.
 
-    Left out are vectors that are NULL, zero, or hold a NULL or non-finite component, and
-    those whose length is not the most frequent one.
+    Left out are vectors that are NULL, empty, zero, or hold a NULL or non-finite component.
     """
     vector = F.transform(vector_column, lambda x: x.cast("double"))
     rows = vectors.select(F.col(id_column).alias("id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0))
-    length = rows.select(F.mode(F.size("vector"), True)).first()[0]
-    return rows.where(F.size("vector") == F.lit(length))
+    return rows.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0))
 
 
 def made_links(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +176,17 @@ def fit_grid(entries: DataFrame, threshold: float, recall: float, seed: int, lea
     return Grid(grid.first, grid.second, min(visits, len(grid.first) * len(grid.second)))
 
 
+def fit_grids(entries: DataFrame, threshold: float, recall: float, seed: int) -> dict[int, Grid]:
+    """The grid of each vector length; up to ``BLOCK`` vectors, or those of one component, are in one cell."""
+    grids = {}
+    for length, n in entries.groupBy(F.size("vector")).count().collect():
+        if n > BLOCK and length > 1:
+            grids[length] = fit_grid(entries.where(F.size("vector") == length), threshold, recall, seed)
+        else:
+            grids[length] = Grid(np.zeros((1, (length + 1) // 2)), np.zeros((1, length // 2)), 1)
+    return grids
+
+
 def _blocks(placed: DataFrame) -> DataFrame:
     """``(home, searchers, stock)``: what to compare, with about ``BLOCK`` vectors on either side.
 
@@ -194,16 +206,19 @@ def _blocks(placed: DataFrame) -> DataFrame:
     return visits.join(stock, ["home", "slice"]).select("home", "searchers", "stock")
 
 
-def _links(entries: DataFrame, grid: Grid, threshold: float) -> DataFrame:
+def _links(entries: DataFrame, grids: dict[int, Grid], threshold: float) -> DataFrame:
     """``(src, dst, n)``: spanning links with n = 0, and parts of ``src``'s number of links with dst = src."""
-    sent = entries.sparkSession.sparkContext.broadcast(grid)
+    sent = entries.sparkSession.sparkContext.broadcast(grids)
 
     def place(batches):
         for batch in batches:
-            cells = sent.value.nearest_cells(_matrix(batch.column(2)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int64()))], ["entry", "copies", "vector", "cells"]
-            )
+            lengths = pc.list_value_length(batch.column(2)).to_numpy()
+            for length in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == length))
+                cells = sent.value[length].nearest_cells(_matrix(part.column(2))) + (length << 32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(cells.tolist(), pa.list_(pa.int64()))], ["entry", "copies", "vector", "cells"]
+                )
 
     placed = spread(entries.select("entry", "copies", "vector")).mapInArrow(place, "entry long, copies long, vector array<double>, cells array<long>")
     placed = stored(entries.sparkSession, placed, "placed-vectors").withColumn("home", F.get("cells", F.lit(0)))
@@ -256,7 +271,7 @@ def near_duplicate_vectors(
     if entries.isEmpty():
         alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col(id_column), "kept": F.col(id_column).isNotNull()}
         return vectors.select(id_column).withColumns(alone)
-    found = stored(spark, _links(entries, fit_grid(entries, threshold, recall, seed), threshold), "vector-links")
+    found = stored(spark, _links(entries, fit_grids(entries, threshold, recall, seed), threshold), "vector-links")
     n_links = found.where("src = dst").groupBy(F.col("src").alias("entry")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("src <> dst")).withColumnRenamed("vertex", "entry")
     entries = entries.join(n_links, "entry", "left").join(groups, "entry", "left")

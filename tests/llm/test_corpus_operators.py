@@ -347,6 +347,14 @@ def test_searchers_of_a_small_cell_are_dealt_out(spark, monkeypatch):
     assert sum(block.searchers * block.stock for block in blocks) == 1001 * 1001
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [2.0, 0.1]), (7, [3.0]), (8, [4.0])]
+    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 1, 7), (8, 1, 7)
+    ]
+
+
 # --------------------------------------------------------------------------- addresses
 
 
