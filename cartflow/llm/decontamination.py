@@ -231,14 +231,12 @@ def benchmark_hits(
         counts = _count_shingles(documents, windows) if len(windows.words) else {}
         hits = _block_hits(documents, windows, _rarest(windows, counts), schema)
         found = hits if found is None else found.unionByName(stored(spark, hits.where(F.size("item_ids") > 0), "benchmark-hits"))
-    if blocks == 1:
-        merged = found
-    else:
-        merged = found.groupBy(id_column, "text_key").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("item_ids")).alias("item_ids"),
-        )
+    # sets, as repeated rows bring the same spans and items each time
+    merged = found.groupBy(id_column, "text_key").agg(
+        F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.flatten(F.collect_set("item_ids")).alias("item_ids"),
+    )
     return merged.select(
         id_column, "n_words", covered("spans").alias("n_hit"), F.array_sort(F.array_distinct("item_ids")).alias("item_ids")
     )

@@ -299,6 +299,14 @@ def test_benchmark_hits_equal_plain_version(spark, documents, texts, block_words
     assert {i: (r.n_words, r.n_hit, r.item_ids) for i, r in got.items()} == {i: plain_hits(t, items, 10) for i, t in texts.items()}
 
 
+@pytest.mark.parametrize("block_words", [10**6, 3])
+def test_repeated_rows_are_one_document_for_any_block_size(spark, block_words):
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (1, "x"), (None, "c d"), (None, "c d")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "b c"), (4, "e f")], "item_id long, text string")
+    got = decontamination.benchmark_hits(docs, items, block_words=block_words).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 0, []), (1, 4, 4, ["1", "2", "3"]), (None, 2, 2, ["2"])]
+
+
 # --------------------------------------------------------------------------- vectors
 
 
