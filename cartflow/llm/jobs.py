@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontamination, lattice_lm, line_dedup, mixing, quality, simhash, token_counts, token_store, url_filter
+from cartflow.llm import (
+    collocations,
+    decontamination,
+    importance,
+    lattice_lm,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    token_store,
+    url_filter,
+)
 from cartflow.llm.text import corpus_table, held_out
 from cartflow.llm.vector_dedup import near_duplicate_vectors
 from cartflow.session import new_run_dir
@@ -26,6 +39,9 @@ QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 10
 #: Id that ends a document in the token store.
 END_ID = 2
 
+#: Tokens in a training sequence.
+SEQUENCE = 1024
+
 URL_RULES = [
     url_filter.Rule.parse("allow", "com/"),
     url_filter.Rule.parse("block", "example.com/en/"),
@@ -114,3 +130,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most strongly bound phrases of each language."""
+    return collocations.mine_phrases(corpus_table(spark, folder, "documents"))
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the documents that look most like the benchmark texts."""
+    drawn = importance.resample(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences, with a checksum of each piece."""
+    documents = corpus_table(spark, folder, "documents")
+    pieces = packing.token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
