@@ -128,8 +128,8 @@ def mask_column(df: DataFrame, column: str, masked_name: str, privileged: bool =
     """Replace ``column`` by ``masked_name`` in place.
 
     Unprivileged readers get the lower-case hex SHA-256 of the value's decimal
-    text: equal ids give equal keys and the raw id is not recoverable. Privileged
-    readers get the value's text itself.
+    text, so equal ids give equal keys. Whoever hashes all possible ids can find the
+    raw id again. Privileged readers get the value's text itself.
     """
     value = F.col(column).cast("string") if privileged else sha256_text(column)
     return df.select(*[value.alias(masked_name) if c == column else F.col(c) for c in df.columns])

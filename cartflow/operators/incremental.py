@@ -191,8 +191,9 @@ class RunLogTable:
 
         The rows are written once, partitioned by run, into a fresh folder; then a
         record is committed per run in ``run_ids`` order (a run without rows gets an
-        empty record). Runs already committed must not be in ``run_ids``. A stop
-        before a run's record leaves that run uncommitted, to be recomputed.
+        empty record). Runs already committed must not be in ``run_ids``, and every row
+        must belong to one of them. A stop before a run's record leaves that run
+        uncommitted, to be recomputed.
         """
         applied = self.applied()
         if any(r in applied for r in run_ids):
@@ -206,11 +207,13 @@ class RunLogTable:
         rows.write.mode("errorifexists").partitionBy(run_col).parquet(folder)
         stats = {
             r[0]: (r[1], r[2])
-            for r in self.spark.read.parquet(folder)
+            for r in self.spark.read.schema(rows.schema).parquet(folder)  # no files where there are no rows
             .groupBy(run_col)
             .agg(F.count(F.lit(1)), F.max(self.mark_column))
             .collect()
         }
+        if not stats.keys() <= set(run_ids):
+            raise ValueError(f"rows of runs that are not listed: {sorted(stats.keys() - set(run_ids), key=str)}")
         schema = data.schema if target is None else target
         out = []
         for run_id in run_ids:

@@ -14,6 +14,7 @@ from cartflow.operators import feed as FD
 from cartflow.operators.incremental import VersionedTable, newer_than, upsert
 from cartflow.operators.sampling import sample_keys, sample_related
 from cartflow.plans import checks as C
+from cartflow.plans import deliveries as DL
 from cartflow.plans import loads as L
 from cartflow.plans import marts as MT
 from cartflow.plans import mining as MN
@@ -223,7 +224,7 @@ def retention_split(spark: SparkSession, folder: str) -> DataFrame:
     kept = labelled.where(F.col("retention") == "kept").drop("retention", "landed_date")
     expired.drop("retention").write.partitionBy("landed_date").parquet(f"{root}/archive")
     kept.write.parquet(f"{root}/live")
-    archive = spark.read.parquet(f"{root}/archive").withColumn("retention", F.lit("expired"))
+    archive = spark.read.schema(expired.drop("retention").schema).parquet(f"{root}/archive").withColumn("retention", F.lit("expired"))
     live = (
         spark.read.parquet(f"{root}/live")
         .withColumn("retention", F.lit("kept"))
@@ -297,6 +298,11 @@ def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
     return U.product_history(CD.typed_records(parsed, "products.csv").join(loaded.select("drop_id"), "drop_id", "left_semi"))
 
 
+def refresh_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job for each date on which CSV files were delivered, on one warehouse; report every run."""
+    return DL.refresh_from_deliveries(spark, read_csv_drops(spark, folder), new_run_dir(spark, "refresh_from_deliveries"))
+
+
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return CD.inferred_types(read_csv_drops(spark, folder))
 
@@ -340,7 +346,7 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     base = BaseTables.load(spark, folder)
     raw = {RAW_NAMES[name]: df for name, df in base.by_name().items()}
-    return catalog({**raw, **M.build_models(base).by_name()})
+    return catalog({**raw, **M.build_models(base).by_name()}).drop("description")
 
 
 def daily_refresh(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -486,7 +492,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "quarantine_bad_lines")
     verdicts = C.line_verdicts(lines, base.orders, base.products)
     verdicts.write.partitionBy("reason").parquet(f"{root}/_verdicts")
-    judged = spark.read.parquet(f"{root}/_verdicts")
+    judged = spark.read.schema(verdicts.schema).parquet(f"{root}/_verdicts")
     land(spark, judged.where(F.col("reason").isNull()).select(*C.LINE_COLUMNS), root, "clean_order_lines")
     quarantine = land(spark, judged.where(F.col("reason").isNotNull()).select(*C.LINE_COLUMNS, "reason"), root, "quarantined_order_lines")
     land(spark, judged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), root, "quarantine_report")

@@ -24,6 +24,7 @@ from cartflow.plans import checks as C
 from cartflow.plans import models as M
 from cartflow.sources import fs
 from cartflow.sources.catalog import catalog
+from cartflow.sources.descriptions import described
 from cartflow.sources.sinks import as_table, as_view, land
 from cartflow.sources.tables import RAW_NAMES, BaseTables
 
@@ -97,14 +98,14 @@ def land_raw(spark: SparkSession, base: BaseTables, warehouse: str) -> BaseTable
 
 def publish_models(spark: SparkSession, raw: BaseTables, warehouse: str, full_refresh: bool = False) -> dict[str, DataFrame]:
     """Publish staging views, rebuild the marts, load the fact; return all ten models."""
-    lazy = M.build_models(raw)
-    published = {name: as_view(getattr(lazy, name), name) for name in STAGING}
+    lazy = {name: described(model) for name, model in M.build_models(raw).by_name().items()}
+    published = {name: as_view(lazy[name], name) for name in STAGING}
     for name in ("dim_date", "dim_product", "dim_user"):
-        published[name] = as_table(spark, getattr(lazy, name), warehouse, name)
-    fact_table = load_fact(spark, lazy.fact_orders, f"{warehouse.rstrip('/')}/fact_orders", full_refresh)
+        published[name] = as_table(spark, lazy[name], warehouse, name)
+    fact_table = load_fact(spark, lazy["fact_orders"], f"{warehouse.rstrip('/')}/fact_orders", full_refresh)
     published["fact_orders"] = as_view(fact_table.read(), "fact_orders")
     published["fct_user_product_features"] = as_table(
-        spark, M.fct_user_product_features(published["fact_orders"]), warehouse, "fct_user_product_features"
+        spark, described(M.fct_user_product_features(published["fact_orders"])), warehouse, "fct_user_product_features"
     )
     return {name: published[name] for name in M.MODEL_NAMES}
 

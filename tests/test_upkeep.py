@@ -86,6 +86,47 @@ def test_reconciled_fact_equals_its_source(spark, scratch):
     assert {r.order_id: r.date_key is None for r in source.collect()}[60]  # no order of the export is on that weekday
 
 
+def test_a_repaired_daily_fact_keeps_its_rows_and_grows(spark, scratch):
+    base = fixture_tables(spark)
+    MT.load_fact(spark, M.base_fact(base), f"{scratch}/fact_orders")
+    corrected = M.base_fact(fixture_tables(spark, prior=[(10, 1, 5, 0), *PRIOR[1:]]))
+    store = MT.FactStore(spark, f"{scratch}/fact_orders")
+    assert rows_of(U.reconcile_fact(spark, store, corrected)) == [(10, 1, "outdated", 1, 1)]
+    assert rows_of(store.current().read()) == rows_of(corrected)
+    grown = fixture_tables(spark, orders=[*ORDERS, (31, 3, "prior", 2, 1, "10", 4.0)], prior=[*PRIOR, (31, 1, 1, 0), (4, 3, 2, 0)])
+    assert MT.load_fact(spark, M.base_fact(grown), store.path).read().count() == 11  # order 31 only
+
+
+def test_rows_of_runs_that_are_not_listed_are_refused(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "order_id bigint, _run string")
+    with pytest.raises(ValueError, match="not listed"):
+        L.fact_table(spark, scratch).append_runs(rows, "_run", ["a"])
+    assert not L.fact_table(spark, scratch).exists()
+
+
+def test_a_date_with_only_late_lines_adds_no_rows(spark, scratch):
+    base = fixture_tables(spark)
+    feed = spark.createDataFrame([feed_row(1, 1, 50, 1)], FEED_SCHEMA)
+    L.load_fact_incrementally(spark, base, feed, scratch)
+    late = feed.union(spark.createDataFrame([feed_row(2, 2, 40, 2)], FEED_SCHEMA))
+    assert [report.rows_written for report in L.load_fact_incrementally(spark, base, late, scratch)] == [0]
+    assert L.fact_table(spark, scratch).read().count() == 11
+
+
+def test_jobs_on_tables_without_matching_rows(spark, tmp_path):
+    """Nothing has expired or arrived, and there are no order lines."""
+    from cartflow.plans import jobs
+
+    for name, rows in fixture_tables(spark, prior=[], train=[]).by_name().items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    fresh = spark.createDataFrame([(1, dt.datetime(2026, 3, 20), *feed_row(1, 1, 50, 1)[2:])], FEED_SCHEMA)
+    for number, feed in enumerate((fresh, fresh.limit(0))):
+        feed.write.mode("overwrite").parquet(f"{tmp_path}/order_feed.parquet")
+        assert jobs.retention_split(spark, str(tmp_path)).count() == 1 - number
+    assert jobs.quarantine_bad_lines(spark, str(tmp_path)).isEmpty()
+    assert jobs.product_recommendations(spark, str(tmp_path)).isEmpty()
+
+
 def test_runs_one_by_one_give_the_same_fact_as_one_pass(spark, scratch):
     base = fixture_tables(spark)
     feed = spark.createDataFrame([feed_row(1, 1, 50, 1), feed_row(2, 2, 40, 2), feed_row(3, 3, 60, 3), feed_row(4, 3, 50, 1, 1)], FEED_SCHEMA)
