@@ -158,6 +158,12 @@ class RunLogTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows of one committed run."""
+        rec = next(r for r in self.records() if r.run_id == run_id)
+        schema = StructType.fromJson(json.loads(rec.schema))
+        return self.spark.read.schema(schema).parquet(self.folder_of(rec)) if rec.rows else self.spark.createDataFrame([], schema)
+
     def folder_of(self, rec: RunRecord) -> str:
         return rec.folder or self.attempt_path(rec.run_id, rec.attempt)
 

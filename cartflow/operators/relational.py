@@ -108,3 +108,14 @@ def ordered_scan(
     else:
         combined = F.greatest(F.col("_within"), F.col("_carry"))
     return joined.withColumn(out_col, combined).drop("_chunk", "_within", "_carry")
+
+
+def with_copies(rows: DataFrame, count: str, chunk: int = 1 << 16) -> DataFrame:
+    """Every row as many times as its column ``count`` says, without that column.
+
+    Many copies of one row are dealt to all tasks in chunks.
+    """
+    chunks = F.sequence(F.lit(0), F.ceil(F.col(count) / chunk).cast("int") - 1)
+    dealt = rows.select("*", F.explode(chunks).alias("_chunk")).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.least(F.lit(chunk), F.col(count) - F.col("_chunk") * chunk).cast("int")
+    return dealt.select(*[column for column in rows.columns if column != count], F.explode(F.array_repeat(F.lit(1), size)).alias("_copy")).drop("_copy")

@@ -25,6 +25,7 @@ from cartflow.plans import upkeep as U
 from cartflow.plans.marts import row_counts
 from cartflow.session import ensure_shared_checkpoints, new_run_dir
 from cartflow.streaming import feed_stream as ST
+from cartflow.streaming import quarantine as QU
 from cartflow.sources import csv_drops as CD
 from cartflow.sources.catalog import catalog
 from cartflow.sources.csv_files import READ_OPTIONS, fold_names, write_csv
@@ -362,8 +363,8 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- streaming
 
 
-def _feed_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/order_feed.parquet"
+def _feed_path(folder: str, feed: str = "order_feed") -> str:
+    return f"{folder.rstrip('/')}/{feed}.parquet"
 
 
 def streaming_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +372,13 @@ def streaming_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ST.streaming_fact_ingest(spark, _feed_path(folder), orders, new_run_dir(spark, "streaming_fact_ingest"))
 
 
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds into one fact and return the rows held back from it, with their reasons."""
+    base = BaseTables.load(spark, folder)
+    feeds = [_feed_path(folder), _feed_path(folder, "partner_feed")]
+    return QU.stream_quarantine(spark, feeds, base.orders, base.products, new_run_dir(spark, "stream_quarantine"))
+
+
 def stream_hourly_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ST.stream_hourly_line_counts(spark, _feed_path(folder), new_run_dir(spark, "stream_hourly_line_counts"))
 

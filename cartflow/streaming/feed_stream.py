@@ -99,10 +99,7 @@ class StreamingFact:
         return RunLogTable(self.spark, f"{self.path}/changes", mark_column="feed_seq")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch)
-        rows = feed_as_fact(latest, self.orders).join(
-            latest.select(*LINE_KEY, *VERSION_ORDER), list(LINE_KEY), "inner"
-        )
+        rows = feed_as_fact(latest_versions(batch), self.orders, VERSION_ORDER)
         self.changes.append_run(batch_run_id(batch_id), rows)
 
     def read(self) -> DataFrame:

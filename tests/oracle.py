@@ -26,6 +26,7 @@ TABLES = (
     "aisles",
     "departments",
     "order_feed",
+    "partner_feed",
     "csv_drops",
 )
 
