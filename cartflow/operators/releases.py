@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ class Warehouse:
             added = Stored(added.folders, added.schema, max((mark for mark in marks if mark is not None), default=None))
         return added if after is None else Stored([*after.folders, folder], after.schema, added.mark)
 
+    @staticmethod
+    def only_last(table: Stored) -> Stored:
+        """What was appended to a table last."""
+        return replace(table, folders=table.folders[-1:])
+
     def _numbers(self) -> list[int]:
         names = fs.list_names(self.spark, f"{self.path}/releases")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))

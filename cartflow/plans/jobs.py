@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import feed as FD
 from cartflow.operators.incremental import VersionedTable, newer_than, upsert
 from cartflow.operators.sampling import sample_keys, sample_related
+from cartflow.plans import check_history as CH
 from cartflow.plans import checks as C
 from cartflow.plans import deliveries as DL
 from cartflow.plans import loads as L
@@ -31,7 +32,7 @@ from cartflow.sources.catalog import catalog
 from cartflow.sources.csv_files import READ_OPTIONS, fold_names, write_csv
 from cartflow.sources.schemas import RAW_SCHEMAS, RAW_TABLE_OF_FILE
 from cartflow.sources.sinks import land
-from cartflow.sources.tables import RAW_NAMES, SOURCE_FILES, BaseTables, read_csv_drops, read_feed
+from cartflow.sources.tables import RAW_NAMES, SOURCE_FILES, BaseTables, read_csv_drops, read_feed, read_table
 
 #: The instant that splits the feed into an earlier and a later part in the
 #: feed-based examples (upsert, high-water mark, retention).
@@ -344,6 +345,12 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return C.run_checks(models)
 
 
+def quality_check_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the checks of the staged order lines over every day on which the feeds brought lines."""
+    feeds = read_feed(spark, folder).unionByName(read_table(spark, folder, "partner_feed"))
+    return CH.staged_line_history(spark, BaseTables.load(spark, folder), feeds, new_run_dir(spark, "quality_check_history"))
+
+
 def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     base = BaseTables.load(spark, folder)
     raw = {RAW_NAMES[name]: df for name, df in base.by_name().items()}
