@@ -16,20 +16,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.llm.text import as_bytes
 
-#: Labelled texts of each kind to learn from, and the longest text (in code points) taken as an example.
-EXAMPLES, EXAMPLE_CHARS = 1000, 20_000
-
 #: Texts are compressed in pieces of this many bytes, so that the dictionary counts throughout a long text.
-PIECE = 4096
+PIECE = 2048
+
+#: Labelled texts of each kind to learn from, and the passages, a piece long and evenly spread, that stand for a longer one.
+EXAMPLES, PASSAGES = 1000, 10
 
 #: Size of a dictionary in bytes, and the compression level.
-DICTIONARY, LEVEL = 1 << 15, 3
+DICTIONARY, LEVEL = 1 << 16, 3
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,17 @@ def fit_quality(good: list[bytes], bad: list[bytes], priors: tuple[int, int]) ->
     return QualityModel(*dictionaries, tuple(float(value) for value in beta / scale))
 
 
+def passages(text_column: str) -> Column:
+    """The text, or ``PASSAGES`` evenly spread passages of one that is longer than they are together."""
+    text, size = F.col(text_column), F.char_length(text_column)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda n: F.substr(text, (n * (size - PIECE) / (PASSAGES - 1)).cast("int") + 1, F.lit(PIECE)))
+    return F.when(size <= PASSAGES * PIECE, text).otherwise(F.array_join(spread, ""))
+
+
 def learn_quality(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
 ) -> QualityModel:
-    """Learn from up to ``EXAMPLES`` texts of each label, chosen by a hash of the id.
+    """Learn from up to ``EXAMPLES`` texts of each label, of any length, chosen by a hash of the id.
 
     Labels other than 0 and 1, and labelled rows without a text, are no examples. Without
     examples of both kinds every text scores by the share of good labels.
@@ -109,11 +116,11 @@ def learn_quality(
     picked = [
         known.where(F.col("good") == label).orderBy(F.xxhash64("labelled"), "labelled").limit(2 * EXAMPLES) for label in (1, 0)
     ]
-    texts = documents.select(id_column, text_column).where(F.char_length(text_column).between(1, EXAMPLE_CHARS))
+    texts = documents.where(F.char_length(text_column) > 0)
     joined = texts.join(F.broadcast(picked[0].unionByName(picked[1])), F.col(id_column) == F.col("labelled"))
-    rows = joined.select("labelled", "good", text_column).collect()  # at most 2 * EXAMPLES of each kind
-    rows.sort(key=lambda row: (row.labelled, row[2]))
-    good, bad = ([row[2].encode() for row in rows if row.good == label][:EXAMPLES] for label in (1, 0))
+    examples = joined.groupBy("labelled", "good").agg(F.min(passages(text_column)).alias("text"))
+    rows = examples.orderBy("labelled").collect()  # at most 2 * EXAMPLES of each kind
+    good, bad = ([row.text.encode() for row in rows if row.good == label][:EXAMPLES] for label in (1, 0))
     n_good, n_bad = counts.get(1, 0), counts.get(0, 0)
     if len(good) < 2 or len(bad) < 2:
         return QualityModel(b"\n", b"\n", (0.0, 0.0, math.log((n_good + 1) / (n_bad + 1))))

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cartflow.llm import decontamination, lattice_lm, line_dedup, mixing, quality, simhash, token_counts, token_store, url_filter, vector_dedup
 
@@ -412,6 +413,19 @@ def test_quality_on_held_out_texts(spark):
     assert got[900].score == got[901].score and 0 <= got[900].score <= 1
 
 
+def test_quality_of_long_texts_is_learned_from_all_their_parts(spark):
+    """Every good text is longer than the passages taken of it, and starts like a bad one."""
+    rng = random.Random(6)
+    prose = lambda n: " ".join(rng.choice(["river", "stone", "walks", "under", "the", "old", "bridge", "slowly"]) for _ in range(n))
+    noise = lambda n: " ".join(rng.choice(["CLICK!!", "$$$", "FREE###", "win%%", "NOW!!"]) for _ in range(n))
+    documents = spark.createDataFrame([(i, noise(100) + prose(9000) if i % 2 else noise(100)) for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    got = rows_by_id(quality.score_quality(documents, quality.learn_quality(documents, labels)))
+    assert all((got[i].score >= 0.5) == (i % 2 == 1) for i in range(60, 80))
+    sizes = documents.select(F.length(quality.passages("text")).alias("n")).agg(F.max("n")).first()[0]
+    assert sizes == quality.PASSAGES * quality.PIECE
+
+
 def test_quality_without_examples(documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     scores = {r.score for r in quality.score_quality(documents, quality.learn_quality(documents, labels)).collect()}
