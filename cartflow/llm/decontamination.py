@@ -206,7 +206,8 @@ def benchmark_hits(
     Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased.
     ``n_hit`` counts each word once however many windows cover it, and ``item_ids`` are the
     items found, sorted as strings. Texts that are NULL or have no words hit nothing, an
-    item without words is in no document. Rows with the same id and text are one document.
+    item without words is in no document, and one without an id counts under an empty text.
+    Rows with the same id and text are one document.
     """
     spark = documents.sparkSession
     documents = documents.select(id_column, text_column)
@@ -281,7 +282,7 @@ def _block_hits(documents: DataFrame, windows: Windows, prefixes: Prefixes, sche
                     held.setdefault(at, set()).update(windows.items[windows.item_at[w] : windows.item_at[w + 1]].tolist())
                 n_words += (np.diff(places) - 1).tolist()
                 spans += [own_spans.get(at, []) for at in range(len(places) - 1)]
-                items += [[str(windows.item_ids[i]) for i in held.get(at, ())] for at in range(len(places) - 1)]
+                items += [["" if (item := windows.item_ids[i]) is None else str(item) for i in held.get(at, ())] for at in range(len(places) - 1)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),

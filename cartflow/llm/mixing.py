@@ -99,11 +99,15 @@ def mixed_documents(
     """The mixed corpus itself: ``documents`` with a row for each time a document is used.
 
     Documents stay whole, so the one at a source's cut is used once more if at least
-    half of it fits. All columns are kept as they are.
+    half of it fits. All columns are kept as they are. Repeated rows share the uses of all
+    of them: each gets the whole part of its share, and one more with the odds of the rest.
     """
     mix = mix_sources(documents, id_column, text_column, source_column, weights, max_epochs, seed)
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    times = mix.where("taken > 0").select("mix_key", times.alias("times")).groupBy("mix_key").agg(F.max("times").alias("times"))
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("long")
+    uses = mix.groupBy("mix_key").agg(F.sum(times).alias("uses"), F.count("*").alias("rows")).where("uses > 0")
     keyed = documents.select(F.struct("*").alias("document"), F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("mix_key"))
-    copies = keyed.join(times, "mix_key").select("document", F.explode(F.array_repeat(F.lit(1), F.col("times"))))
+    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("rows")) < F.col("uses") % F.col("rows")
+    own = (F.floor(F.col("uses") / F.col("rows")) + drawn.cast("long")).cast("int")
+    numbered = keyed.join(uses, "mix_key").select("document", own.alias("times"))
+    copies = numbered.select("document", F.explode(F.array_repeat(F.lit(1), F.col("times"))))
     return copies.select("document.*")

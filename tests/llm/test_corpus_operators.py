@@ -274,6 +274,12 @@ def test_mix_meets_targets(documents, texts):
     assert all(abs(copies[i] * row.size - row.taken) <= row.size / 2 for i, row in got.items())
 
 
+def test_mix_of_repeated_rows_meets_targets(spark):
+    rows = [(1, "three words each", "a")] * 1000 + [(2, "three more words", "b")] * 1000
+    used = Counter(row.source for row in mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert used["a"] == pytest.approx(2000 * 5 / 7, rel=0.05) and used["b"] == pytest.approx(2000 * 2 / 7, rel=0.15)
+
+
 # --------------------------------------------------------------------------- benchmarks
 
 
@@ -303,9 +309,9 @@ def test_benchmark_hits_equal_plain_version(spark, documents, texts, block_words
 @pytest.mark.parametrize("block_words", [10**6, 3])
 def test_repeated_rows_are_one_document_for_any_block_size(spark, block_words):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (1, "x"), (None, "c d"), (None, "c d")], "doc_id long, text string")
-    items = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "b c"), (4, "e f")], "item_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "b c"), (4, "e f"), (None, "x")], "item_id long, text string")
     got = decontamination.benchmark_hits(docs, items, block_words=block_words).collect()
-    assert sorted(map(tuple, got), key=str) == [(1, 1, 0, []), (1, 4, 4, ["1", "2", "3"]), (None, 2, 2, ["2"])]
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1, [""]), (1, 4, 4, ["1", "2", "3"]), (None, 2, 2, ["2"])]
 
 
 # --------------------------------------------------------------------------- vectors
