@@ -51,7 +51,8 @@ class Warehouse:
         fs.write_json(self.spark, self._record(numbers[-1] + 1 if numbers else 1), {name: asdict(table) for name, table in tables.items()})
 
     def read(self, table: Stored) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(json.loads(table.schema))).parquet(*table.folders)
+        schema = StructType.fromJson(json.loads(table.schema))
+        return self.spark.read.schema(schema).parquet(*table.folders) if table.folders else self.spark.createDataFrame([], schema)
 
     def store(self, name: str, rows: DataFrame, mark_column: str | None = None, after: Stored | None = None) -> Stored:
         """Write ``rows`` where no release refers to them yet.
@@ -68,6 +69,12 @@ class Warehouse:
             added = Stored(added.folders, added.schema, max((mark for mark in marks if mark is not None), default=None))
         return added if after is None else Stored([*after.folders, folder], after.schema, added.mark)
 
+    def store_by(self, name: str, rows: DataFrame, column: str) -> str:
+        """Write ``rows`` with a folder ``<column>=<value>`` for each value; return the folder that holds them."""
+        folder = f"{self.path}/data/{name}/{uuid.uuid4().hex}"
+        rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(folder)
+        return folder
+
     @staticmethod
     def only_last(table: Stored) -> Stored:
         """What was appended to a table last."""

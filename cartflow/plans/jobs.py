@@ -7,6 +7,8 @@ shared folder named by ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cartflow.operators.sampling import sample_keys, sample_related
 from cartflow.plans import check_history as CH
 from cartflow.plans import checks as C
 from cartflow.plans import deliveries as DL
+from cartflow.plans import governance as GV
 from cartflow.plans import loads as L
 from cartflow.plans import marts as MT
 from cartflow.plans import mining as MN
@@ -240,6 +243,24 @@ def mask_user_ids(spark: SparkSession, folder: str) -> DataFrame:
     return FD.mask_column(BaseTables.load(spark, folder).orders, "user_id", "user_key")
 
 
+def role_masked_models(spark: SparkSession, folder: str, secret: str = "test-secret") -> DataFrame:
+    """Publish the models that hold user ids for engineers in clear and for analysts masked; count rows per user."""
+    names = ("stg_orders", "dim_user", "fact_orders", "fct_user_product_features")
+    models = {name: model for name, model in _models(spark, folder).by_name().items() if name in names}
+    return GV.rows_per_user(
+        GV.publish_for_roles(spark, models, ("data_engineer", "data_analyst"), new_run_dir(spark, "role_masked_models"), secret)
+    )
+
+
+def retention_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the retention policy for every day on which feeds or files arrived, up to the latest."""
+    times = {"order_feed": "landed_at", "partner_feed": "landed_at", "csv_drops": "dropped_at"}
+    arrivals = {name: (read_table(spark, folder, name), time) for name, time in times.items()}
+    days = [rows.agg(FD.utc_date(F.max(time))).first()[0] for rows, time in arrivals.values()]
+    until = max((day for day in days if day), default=dt.date.min)
+    return GV.run_retention(spark, arrivals, until, new_run_dir(spark, "retention_schedule"), GV.WINDOWS)
+
+
 # --------------------------------------------------------------------------- fact loading
 
 
@@ -400,9 +421,7 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     base = BaseTables.load(spark, folder)
-    return ST.stream_feature_refresh(
-        spark, _feed_path(folder), M.base_fact(base), M.stg_orders(base.orders), new_run_dir(spark, "stream_feature_refresh")
-    )
+    return ST.stream_feature_refresh(spark, _feed_path(folder), M.base_fact(base), new_run_dir(spark, "stream_feature_refresh"))
 
 
 def feature_table_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,12 @@ Every job reads the feed with ``readStream`` and handles each micro-batch in
 2. derived tables are refreshed only for the keys the batch touched, by
    recomputing those keys from the log and upserting them into a new version.
 
-Three jobs keep their state in Spark's state store instead, so a batch costs what
-it brings rather than the history: the hourly counts are native streaming
+Three jobs keep their state in Spark's state store: the hourly counts are streaming
 aggregations (with deduplication for the distinct counts); the per-product running
 totals keep each line's current version with ``applyInPandasWithState`` and apply
 only the deltas a batch causes (the staple product would otherwise be recomputed
-from its whole history on every batch); the feature refresh keeps each
-(user, product) pair's feed lines and emits the pair's sums when they change.
+from its whole history on every batch); the feature refresh keeps each line's
+current version with a streaming ``max_by``.
 
 Late rows are never dropped: nothing depends on a watermark, and the current
 version of a line is decided by its own ``(landed_at, feed_seq)``, not by arrival
@@ -349,114 +348,63 @@ def _features_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-PAIR_SUMS_SCHEMA = "user_id long, product_id long, n long, s_reordered long, s_cart long, first_no long, last_no long"
+#: Columns of a feed line that the features depend on, and the key of their rows.
+LINE_VALUES = ("user_id", "reordered", "add_to_cart_order", "order_number")
+PAIR = ["user_id", "product_id"]
 
 
 def stream_feature_refresh(
-    spark: SparkSession,
-    feed_path: str,
-    base_fact: DataFrame,
-    orders: DataFrame,
-    path: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, feed_path: str, base_fact: DataFrame, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the user-by-product features current over base history plus current feed lines.
 
-    The base fact is reduced once to per-pair sums (count, sums, min, max), stored
-    as a table. A stateful operator keyed by (user, product) keeps, in Spark's state
-    store, the current version of each of the pair's feed lines (a pair has at most
-    one line per order of its user) and, when a batch changes any of them, emits the
-    pair's feed-side sums. Those rows go to a change log under the batch id (a
-    replayed batch writes nothing), so a batch costs what it touches. The feature
-    table is the base sums combined with each pair's latest feed-side sums, rounded
-    from the exact sums as in the batch build, written as a new version.
-    ``orders`` is accepted for symmetry with the fact mapping; features need no
-    time key.
+    The base fact is reduced once to sums per pair of user and product. A streaming
+    aggregation keeps the current version of every feed line, and each micro-batch logs
+    those it changed. The pairs that such a line counts for, or counted for before a
+    correction changed its user, are summed again from the log and replaced in the feature
+    table, which is current after every batch. A replayed batch finds its version.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def current_pair_sums(key, batches, state):
-        """Keep the pair's current feed lines; emit the pair's sums when they change."""
-        import json
-
-        import pandas as pd
-
-        lines = json.loads(state.get[0]) if state.exists else {}
-        changed = False
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                order = str(int(row.order_id))
-                version = [int(row.landed_us), int(row.feed_seq), int(row.reordered), int(row.add_to_cart_order), int(row.order_number)]
-                if order not in lines or version[:2] > lines[order][:2]:
-                    changed = changed or lines.get(order) != version
-                    lines[order] = version
-        if not changed:
-            return
-        state.update((json.dumps(lines),))
-        kept = list(lines.values())
-        yield pd.DataFrame(
-            {
-                "user_id": [int(key[0])],
-                "product_id": [int(key[1])],
-                "n": [len(kept)],
-                "s_reordered": [sum(v[2] for v in kept)],
-                "s_cart": [sum(v[3] for v in kept)],
-                "first_no": [min(v[4] for v in kept)],
-                "last_no": [max(v[4] for v in kept)],
-            }
-        )
-
     schema = spark.read.parquet(feed_path).schema
     base_sums = VersionedTable(spark, f"{path}/base_pair_sums")
     if base_sums.current_path() is None:
         base_sums.write(_pair_sums(base_fact))
-    changes = RunLogTable(spark, f"{path}/feed_pair_sums", mark_column="batch")
+    features = VersionedTable(spark, f"{path}/fct_user_product_features")
+    if features.current_path() is None:
+        features.write_version(_features_from_sums(base_sums.read()), 0)
+    log = RunLogTable(spark, f"{path}/changed_lines", mark_column="feed_seq")
     feed = stream_source(spark, feed_path, schema, max_files_per_trigger).where(
         F.col("product_id").isNotNull() & F.col("order_id").isNotNull()
     )
-    versions = feed.select(
-        "user_id",
-        "product_id",
-        "order_id",
-        F.unix_micros("landed_at").alias("landed_us"),
-        "feed_seq",
-        "reordered",
-        "add_to_cart_order",
-        "order_number",
-    )
-    sums = versions.groupBy("user_id", "product_id").applyInPandasWithState(
-        current_pair_sums, PAIR_SUMS_SCHEMA, "lines string", "update", GroupStateTimeout.NoTimeout
-    )
+    version = F.struct(*VERSION_ORDER)
+    current = feed.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*VERSION_ORDER, *LINE_VALUES), version).alias("line"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.append_run(batch_run_id(batch_id), batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        if features.has_version(batch_id + 1):
+            return
+        log.append_run(batch_run_id(batch_id), batch)
+        changed, lines = log.read_run(batch_run_id(batch_id)).select(*LINE_KEY), log.read()
+        pairs = lines.join(changed, list(LINE_KEY), "left_semi").select(*PAIR).distinct()
+        theirs = lines.join(pairs, PAIR, "left_semi").select(*LINE_KEY).distinct()
+        latest = latest_versions(lines.join(theirs, list(LINE_KEY), "left_semi"))
+        counted = _pair_sums(latest.join(pairs, PAIR, "left_semi")).unionByName(base_sums.read().join(pairs, PAIR, "left_semi"))
+        sums = counted.groupBy(*PAIR).agg(
+            *[F.sum(column).alias(column) for column in ("n", "s_reordered", "s_cart")],
+            F.min("first_no").alias("first_no"),
+            F.max("last_no").alias("last_no"),
+        )
+        kept = features.read().join(pairs, PAIR, "left_anti")
+        features.write_version(kept.unionByName(_features_from_sums(sums)), batch_id + 1)
 
     query = (
-        sums.writeStream.outputMode("update")
+        current.select(*LINE_KEY, "line.*")
+        .writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return refreshed_features(spark, base_sums.read(), changes, f"{path}/fct_user_product_features")
-
-
-def refreshed_features(spark: SparkSession, base_sums: DataFrame, changes: RunLogTable, path: str) -> DataFrame:
-    """Write the feature table: base sums plus each pair's latest feed-side sums."""
-    sums = base_sums
-    if changes.exists():
-        latest = latest_versions(changes.read(), key=("user_id", "product_id"), version=("batch",)).drop("batch")
-        sums = base_sums.unionByName(latest).groupBy("user_id", "product_id").agg(
-            F.sum("n").alias("n"),
-            F.sum("s_reordered").alias("s_reordered"),
-            F.sum("s_cart").alias("s_cart"),
-            F.min("first_no").alias("first_no"),
-            F.max("last_no").alias("last_no"),
-        )
-    table = VersionedTable(spark, path)
-    table.write(_features_from_sums(sums))
-    return table.read().select(*FEATURE_COLUMNS)
+    return features.read().select(*FEATURE_COLUMNS)
 
 
 # --------------------------------------------------------------------------- oracle SQL

@@ -92,9 +92,30 @@ def test_feature_refresh_over_many_batches_and_a_restart(spark, sf01, scratch):
     days = _split_feed(spark, sf01, f"{scratch}/split")
     inbox = f"{scratch}/inbox"
     base = BaseTables.load(spark, sf01)
-    fact, orders = M.base_fact(base), M.stg_orders(base.orders)
+    fact = M.base_fact(base)
     _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2))
-    ST.stream_feature_refresh(spark, f"{inbox}/*", fact, orders, f"{scratch}/features", max_files_per_trigger=4)
+    ST.stream_feature_refresh(spark, f"{inbox}/*", fact, f"{scratch}/features", max_files_per_trigger=4)
     _stage(spark, f"{scratch}/split", inbox, range(len(days) // 2, len(days)))
-    got = ST.stream_feature_refresh(spark, f"{inbox}/*", fact, orders, f"{scratch}/features", max_files_per_trigger=4)
+    got = ST.stream_feature_refresh(spark, f"{inbox}/*", fact, f"{scratch}/features", max_files_per_trigger=4)
     assert_same_rows(got.collect(), duckdb_rows(sf01, L.STREAM_FEATURE_REFRESH_SQL))
+
+
+def test_features_follow_corrections_after_every_batch(spark, scratch):
+    """A correction moves its line to another user; a late older version changes nothing."""
+    from fixture_data import fixture_tables
+    from test_upkeep import FEED_SCHEMA, feed_row
+
+    base = M.base_fact(fixture_tables(spark))
+    batches = [
+        [feed_row(1, 2, 50, 7, user=111), feed_row(2, 2, 50, 1, user=1)],
+        [feed_row(3, 3, 50, 7, 1, user=222), feed_row(4, 3, 50, 1, user=2)],
+        [feed_row(0, 1, 50, 7, user=111)],
+    ]
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/{number}")
+        features = ST.stream_feature_refresh(spark, f"{scratch}/feed/*", base, f"{scratch}/out")
+        moved = number > 0
+        got = {(r.user_id, r.product_id): (r.times_purchased, r.reorder_rate) for r in features.collect()}
+        assert ((111, 7) in got) is not moved and got.get((222, 7)) == ((1, 1.0) if moved else None)
+        before = {(r.user_id, r.product_id): r.times_purchased for r in M.fct_user_product_features(base).collect()}
+        assert got[1, 1][0] == before[1, 1] + (not moved) and got[2, 1][0] == before[2, 1] + moved
