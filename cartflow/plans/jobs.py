@@ -19,6 +19,7 @@ from cartflow.plans import check_history as CH
 from cartflow.plans import checks as C
 from cartflow.plans import deliveries as DL
 from cartflow.plans import governance as GV
+from cartflow.plans import histories as HI
 from cartflow.plans import loads as L
 from cartflow.plans import marts as MT
 from cartflow.plans import mining as MN
@@ -45,6 +46,9 @@ FEED_CUTOFF = "2026-03-15 00:00:00Z"
 SAMPLE_USERS = 5000
 SAMPLE_SEED = 42
 
+#: First date of the demand forecast.
+FORECAST_START = dt.date(2026, 3, 22)
+
 
 def _models(spark: SparkSession, folder: str) -> M.Models:
     return M.build_models(BaseTables.load(spark, folder))
@@ -261,6 +265,24 @@ def retention_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return GV.run_retention(spark, arrivals, until, new_run_dir(spark, "retention_schedule"), GV.WINDOWS)
 
 
+# --------------------------------------------------------------------------- histories
+
+
+def unified_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    feeds = read_feed(spark, folder).unionByName(read_table(spark, folder, "partner_feed"))
+    return HI.unified_order_history(base.orders, M.stg_order_products(base.lines_prior, base.lines_train), feeds)
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    base = BaseTables.load(spark, folder)
+    return HI.point_in_time_features(M.base_fact(base), base.orders)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return HI.demand_forecast(read_feed(spark, folder), BaseTables.load(spark, folder).products, FORECAST_START)
+
+
 # --------------------------------------------------------------------------- fact loading
 
 

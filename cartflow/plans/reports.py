@@ -9,6 +9,8 @@ Each ``*_SQL`` constant is the same report in DuckDB SQL over the base tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,41 +172,24 @@ def hot_product_skew(fact: DataFrame, k: int = 20) -> DataFrame:
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, distinct values, minimum and maximum of every column of every table.
 
-    One aggregation per table (all columns at once) and a union of the results, so
-    each table is scanned once.
+    A column's values are counted once and all figures follow from these counts. Each
+    count reads only its own column and is combined before the shuffle, so rows are
+    never multiplied by the number of columns.
     """
     profiles = []
     for table_name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"_n{i}"),
-                F.count_distinct(c).alias(f"_d{i}"),
-                F.min(c).cast("string").alias(f"_lo{i}"),
-                F.max(c).cast("string").alias(f"_hi{i}"),
-            ]
-        wide = df.agg(*aggs)
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.col(f"_n{i}").alias("nulls"),
-                    F.col(f"_d{i}").alias("distinct_values"),
-                    F.col(f"_lo{i}").alias("min_value"),
-                    F.col(f"_hi{i}").alias("max_value"),
-                )
-                for i, field in enumerate(df.schema.fields)
-            ]
-        )
-        profiles.append(
-            wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"), F.explode(entries).alias("e"))
-            .select("table_name", "e.column_name", "rows", "e.nulls", "e.distinct_values", "e.min_value", "e.max_value")
-        )
-    out = profiles[0]
-    for p in profiles[1:]:
-        out = out.unionByName(p)
-    return out
+        for name in df.columns:
+            values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            profiles.append(
+                values.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                    F.count("value").alias("distinct_values"),
+                    F.min("value").cast("string").alias("min_value"),
+                    F.max("value").cast("string").alias("max_value"),
+                ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")
+            )
+    return reduce(DataFrame.unionByName, profiles)
 
 
 # --------------------------------------------------------------------------- reorder habits

@@ -6,6 +6,7 @@ import pytest
 
 from cartflow.operators import feed as FD
 from cartflow.plans import checks as C
+from cartflow.plans import histories as HI
 from cartflow.plans import jobs
 from cartflow.plans import loads as L
 from cartflow.plans import reports as R
@@ -39,6 +40,8 @@ CASES = {
     "keyed_upsert": FD.KEYED_UPSERT_SQL,
     "retention_split": FD.RETENTION_SPLIT_SQL,
     "mask_user_ids": FD.MASK_USER_IDS_SQL,
+    "unified_order_history": HI.UNIFIED_ORDER_HISTORY_SQL,
+    "point_in_time_features": HI.POINT_IN_TIME_FEATURES_SQL,
     "fact_full_refresh": L.FACT_FULL_REFRESH_SQL,
 }
 
@@ -49,7 +52,7 @@ def test_job_matches_sql(spark, sf01, name):
     assert_same_rows(df.collect(), duckdb_rows(sf01, CASES[name]))
 
 
-@pytest.mark.parametrize("name", ["department_share", "aisle_top_products", "column_profile", "duplicate_keys", "orphan_references", "feed_current_lines"])
+@pytest.mark.parametrize("name", ["department_share", "aisle_top_products", "column_profile", "duplicate_keys", "orphan_references", "feed_current_lines", "unified_order_history", "point_in_time_features"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df.collect(), duckdb_rows(odd, CASES[name]))
