@@ -6,6 +6,7 @@ All texts, vectors and addresses here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -16,6 +17,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from cartflow.llm import decontamination, lattice_lm, line_dedup, mixing, quality, simhash, token_counts, token_store, url_filter, vector_dedup
 
@@ -208,17 +210,60 @@ def test_vocabularies_with_white_space_tokens_are_refused(documents):
 # --------------------------------------------------------------------------- language model
 
 
+PIECES = {"▁a": 0.2, "▁ab": 0.1, "b": 0.3, "bc": 0.05, "c": 0.15, "▁": 0.01, "a": 0.02}
+
+
+def segmentations(text):
+    if not text:
+        return [[]]
+    return [[piece, *rest] for piece in PIECES if text.startswith(piece) for rest in segmentations(text[len(piece) :])]
+
+
 def test_log_probability_sums_all_segmentations():
-    pieces = {"▁a": 0.2, "▁ab": 0.1, "b": 0.3, "bc": 0.05, "c": 0.15, "▁": 0.01, "a": 0.02}
-    logs = {piece: np.log(p) for piece, p in pieces.items()}
+    spelling = lattice_lm.Spelling({piece: np.log(p) for piece, p in PIECES.items()}, [-9.0] * 256, np.log(0.5))
+    for word in ("a", "ab", "abc", "abcab"):
+        total = sum(np.prod([PIECES[piece] for piece in cut]) for cut in segmentations("▁" + word))
+        assert np.exp(spelling.log_probability(word)) == pytest.approx(0.5 * total)
+    assert spelling.log_probability("é") == pytest.approx(np.log(0.5) + np.log(0.01) - 18)
+    assert np.isfinite(spelling.log_probability("b" * 50_000))
 
-    def total(text):
-        return 1.0 if not text else sum(p * total(text[len(piece) :]) for piece, p in pieces.items() if text.startswith(piece))
 
+def test_expected_counts_weigh_all_segmentations():
+    spelling = lattice_lm.Spelling({piece: np.log(p) for piece, p in PIECES.items()}, [-9.0] * 256)
     for word in ("a", "ab", "abc", "abcab"):
-        assert np.exp(lattice_lm.log_probability(word, logs, 3, [-9.0] * 256)) == pytest.approx(total("▁" + word))
-    assert lattice_lm.log_probability("é", logs, 3, [-9.0] * 256) == pytest.approx(np.log(0.01) - 18)
-    assert np.isfinite(lattice_lm.log_probability("b" * 50_000, logs, 3, [-9.0] * 256))
+        counts, expected = defaultdict(float), Counter()
+        spelling.add_expected_counts(word, counts)
+        cuts = segmentations("▁" + word)
+        weights = np.array([np.prod([PIECES[piece] for piece in cut]) for cut in cuts])
+        for cut, weight in zip(cuts, weights / weights.sum()):
+            for piece in cut:
+                expected[piece] += weight
+        assert dict(counts) == pytest.approx(dict(expected))
+    counts = defaultdict(float)
+    spelling.add_expected_counts("é" + "b" * 50_000, counts)
+    assert counts["é"] == pytest.approx(1) and counts["b"] == pytest.approx(50_000)
+
+
+def test_probabilities_of_all_next_tokens_add_up_to_at_most_one():
+    """Also those of words never seen: every word over a small alphabet, up to a length that leaves little."""
+    pieces = {"▁a": 0.5, "▁b": 0.3, "▁": 0.2, "a": 0.2, "b": 0.1, "ab": 0.1}
+    spelling = lattice_lm.Spelling({piece: np.log(p) for piece, p in pieces.items()}, [-np.inf] * 256, np.log(0.6))
+    seen = {b"a": 5, b"ab": 2, b"bb": 1, b"aaa": 1}
+    model = lattice_lm.TokenModel(spelling, sum(seen.values()) + 3, len(seen) + 1, 2, 1)
+    words = ["".join(letters) for n in range(1, 11) for letters in itertools.product("ab", repeat=n)]
+    total = sum(np.exp(model.log_probability(word.encode(), seen.get(word.encode(), 0))) for word in words)
+    total += np.exp(model.log_probability(lattice_lm.END, 3))
+    assert 0.9 < total <= 1 + 1e-9
+
+
+def test_learned_pieces_are_two_distributions(spark):
+    vocabulary = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = spark.createDataFrame([(b"banana", 3, 3), ("né\U0001f9ff".encode(), 1, 1), (b"unseen", 1, 0), (b"\n", 2, 2)], "token binary, n long, learned long")
+    spelling = lattice_lm.learned_spelling(words, lattice_lm.ranked_spelling(vocabulary))
+    share = lambda starts: sum(np.exp(p) for piece, p in spelling.pieces.items() if piece.startswith("▁") == starts)
+    assert share(True) == pytest.approx(1)
+    assert share(False) + np.exp(spelling.byte_pieces).sum() + np.exp(spelling.word_end) == pytest.approx(1)
+    assert spelling.byte_pieces[0xF0] > spelling.byte_pieces[0xF1]
 
 
 def test_likelihood_counts_and_base_score(documents, texts, monkeypatch):
