@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.operators.incremental import VersionedTable
 from cartflow.operators.relational import keep_matching, union_keys
 
 
@@ -20,6 +21,27 @@ class SampleTooLargeError(ValueError):
     """More keys were asked for than the population holds."""
 
 
+def smallest_hashes(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """The ``n`` distinct non-NULL values of ``key`` with the smallest seeded hashes, or all if there are fewer."""
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
+    rank = F.xxhash64(F.lit(seed).cast("bigint"), F.col(key))
+    return keys.orderBy(rank, F.col(key)).limit(n)
+
+
+def follow_sample(table: VersionedTable, delivered: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
+    """Bring the sample stored in ``table`` up to date with a delivery; return its new version.
+
+    The result is what :func:`sample_keys` draws from all deliveries together. Only stored
+    and delivered keys can be in it, so earlier deliveries aren't read again. Until ``n``
+    keys have come, the sample holds all of them.
+    """
+    keys = delivered.select(key)
+    if table.versions():
+        keys = keys.unionByName(table.read())
+    table.write(smallest_hashes(keys, key, n, seed))
+    return table.read()
+
+
 def sample_keys(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``n`` distinct non-NULL values of ``key``, drawn without replacement.
 
@@ -27,9 +49,7 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     task keeps its own ``n`` best, then one merge). Raises
     :class:`SampleTooLargeError` when fewer than ``n`` values exist.
     """
-    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
-    rank = F.xxhash64(F.lit(seed).cast("bigint"), F.col(key))
-    chosen = keys.orderBy(rank, F.col(key)).limit(n)
+    chosen = smallest_hashes(df, key, n, seed)
     found = chosen.count()
     if found < n:
         raise SampleTooLargeError(f"asked for {n} distinct {key} values, found {found}")

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from cartflow.operators.sampling import sample_related
 from cartflow.sources import fs
-from cartflow.sources.csv_files import read_csv
-from cartflow.sources.schemas import MULTILINE_FILES, RAW_SCHEMAS, RAW_TABLE_OF_FILE
+from cartflow.sources.csv_files import infer_csv, read_csv, write_csv
+from cartflow.sources.schemas import MULTILINE_FILES, PINNED_TEXT_COLUMNS, RAW_SCHEMAS, RAW_TABLE_OF_FILE
 from cartflow.sources.sinks import land
 
 
@@ -49,3 +51,20 @@ def ingest_csv_folder(spark: SparkSession, folder: str, warehouse: str) -> DataF
     return spark.createDataFrame(report, "table_name string, status string, rows bigint").withColumn(
         "rows", F.col("rows").cast("bigint")
     )
+
+
+def sample_csv_folder(spark: SparkSession, folder: str, target: str, n: int, seed: int = 42) -> None:
+    """Write the extracts of ``n`` users, with all rows that belong to them, as a folder of CSV extracts.
+
+    Column types are inferred, so extracts may have columns that the raw tables lack.
+    All six extracts must be in ``folder``.
+    """
+    pinned = dict.fromkeys(PINNED_TEXT_COLUMNS, StringType())
+    tables = {}
+    for name in RAW_SCHEMAS:
+        path = _extract_path(spark, folder.rstrip("/"), name)
+        if path is None:
+            raise FileNotFoundError(f"no extract {name} in {folder}")
+        tables[name] = infer_csv(spark, path, pinned, multiline=name in MULTILINE_FILES)
+    for name, rows in sample_related(tables, n, seed).items():
+        write_csv(rows, f"{target.rstrip('/')}/{name}")

@@ -74,19 +74,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return df
 
 
-def infer_csv(spark: SparkSession, path: str, pinned: dict[str, object] | None = None) -> DataFrame:
+def infer_csv(spark: SparkSession, path: str, pinned: dict[str, object] | None = None, multiline: bool = False) -> DataFrame:
     """Read a headed CSV inferring column types, except ``pinned`` columns.
 
     Types are inferred first; the pinned columns' types are then patched into the
     schema and the file is read again with it, because a later cast cannot restore
-    text such as zero padding.
+    text such as zero padding. ``multiline`` is that of :func:`read_csv`.
     """
-    inferred = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+    inferred = reader.option("inferSchema", "true").csv(path).schema
     pinned = {k.lower(): v for k, v in (pinned or {}).items()}
     patched = StructType(
         [StructField(f.name, pinned.get(f.name.lower(), f.dataType), True) for f in inferred.fields]
     )
-    return spark.read.options(**READ_OPTIONS).schema(patched).csv(path)
+    return reader.schema(patched).csv(path)
 
 
 def fold_names(df: DataFrame, upper: bool = True) -> DataFrame:

@@ -6,7 +6,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from cartflow.operators.sampling import sample_related
+from pyspark.sql.types import StringType
+
+from cartflow.operators.incremental import VersionedTable
+from cartflow.operators.sampling import follow_sample, sample_keys, sample_related
 from cartflow.plans import jobs
 from cartflow.plans import loads as L
 from cartflow.plans import models as M
@@ -180,3 +183,36 @@ def test_csv_folder_lands_extracts_and_skips_missing(spark, sf001, scratch):
     assert report["raw_order_products_prior"] == ("loaded", base.lines_prior.count())
     landed = spark.read.parquet(f"{scratch}/wh/raw_orders/v=000001")
     assert landed.where("order_hour_of_day like '0_'").count() == base.orders.where("order_hour_of_day like '0_'").count()
+
+
+def test_sampled_extracts_keep_text_and_line_breaks(spark, scratch):
+    from cartflow.plans.ingest import sample_csv_folder
+    from cartflow.sources.csv_files import infer_csv
+
+    # made-up extracts: a name with a line break, a doubled quote and spaces
+    texts = {
+        "orders": "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days_since_prior_order\n1,7,prior,1,6,08,\n2,7,train,2,0,23,4.0\n",
+        "products": 'product_id,product_name,aisle_id,department_id\n1," Two\nlines, 8"" round",3,4\n2,unused,3,4\n',
+        "aisles": "aisle_id,aisle\n3,fresh\n",
+        "departments": "department_id,department\n4,produce\n5,bulk\n",
+        "order_products__prior": "order_id,product_id,add_to_cart_order,reordered\n1,1,1,0\n9,2,1,0\n",
+        "order_products__train": "order_id,product_id,add_to_cart_order,reordered\n2,1,1,1\n",
+    }
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    sample_csv_folder(spark, scratch, f"{scratch}/sample", n=1)
+    read = lambda name: sorted(map(tuple, infer_csv(spark, f"{scratch}/sample/{name}", {"order_hour_of_day": StringType()}, multiline=True).collect()))
+    assert read("products") == [(1, ' Two\nlines, 8" round', 3, 4)]
+    assert [row[5] for row in read("orders")] == ["08", "23"]
+    assert read("departments") == [(4, "produce")]
+    assert read("order_products__prior") == [(1, 1, 1, 0)]
+
+
+def test_sample_follows_deliveries(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/sample")
+    deliveries = [spark.range(start, start + 60).withColumnRenamed("id", "user_id") for start in (0, 30, 200)]
+    sizes = [follow_sample(table, delivered, "user_id", 70, seed=3).count() for delivered in deliveries]
+    assert sizes == [60, 70, 70]
+    fresh = sample_keys(deliveries[0].union(deliveries[1]).union(deliveries[2]), "user_id", 70, seed=3)
+    assert {r.user_id for r in table.read().collect()} == {r.user_id for r in fresh.collect()}
