@@ -151,12 +151,13 @@ class RunLogTable:
         marks = [r.mark for r in self.records() if r.mark is not None]
         return max(marks) if marks else floor
 
-    def read(self) -> DataFrame:
+    def read(self, before: str | None = None) -> DataFrame:
+        """The rows of all committed runs, or of those whose id sorts below ``before``."""
         recs = self.records()
         if not recs:
             raise FileNotFoundError(f"no committed runs in {self.path}")
         schema = StructType.fromJson(json.loads(recs[0].schema))
-        paths = [self.folder_of(r) for r in recs if r.rows]
+        paths = [self.folder_of(r) for r in recs if r.rows and (before is None or r.run_id < before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

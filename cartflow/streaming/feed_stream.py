@@ -196,89 +196,53 @@ def stream_hourly_line_counts(spark: SparkSession, feed_path: str, path: str, ma
 # --------------------------------------------------------------------------- running totals
 
 
-LINE_STATE_SCHEMA = "landed_us long, feed_seq long, reordered long"
-TOTAL_DELTA_SCHEMA = "product_id long, d_lines long, d_reorders long"
-
-
 def stream_product_running_totals(
     spark: SparkSession, feed_path: str, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per product: current lines and those with ``reordered = 1``, kept up to date.
 
-    A stateful operator keyed by line (Spark's state store, checkpointed with the
-    stream) keeps each line's current version and emits only the change a batch
-    causes to its product's totals, so a correction moves its line's contribution
-    instead of adding to it, and a batch costs what it touches - the staple
-    product's history is never re-read. The totals table (one row per product) is
-    written as version ``batch id + 1``; a replayed batch finds its version and
-    writes nothing. The state function is defined here so that it travels to the
-    Python workers by value.
+    The log keeps the latest version of each line in every batch. The lines of a batch are
+    compared with their earlier versions, and only the change this causes is added to their
+    products' totals, so a correction moves its line's contribution instead of adding to
+    it. The totals table (one row per product) is written as version ``batch id + 1``; a
+    replayed batch finds its version and writes nothing.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def current_line_deltas(key, batches, state):
-        """State function per line key: keep the current version, emit total deltas.
-
-        The state holds the current version's ``(landed_us, feed_seq, reordered)``. A
-        newer version in the batch replaces it and emits the change of the product's
-        totals: +1 line for a new line, and the change in reorders. Older or identical
-        versions (late repeats, redeliveries) change nothing.
-        """
-        import pandas as pd
-
-        old = state.get if state.exists else None
-        best = old
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["landed_us", "feed_seq"]).iloc[-1]
-            cand = (int(top.landed_us), int(top.feed_seq), int(top.reordered))
-            if best is None or cand[:2] > tuple(best[:2]):
-                best = cand
-        if best is None or (old is not None and tuple(best) == tuple(old)):
-            return
-        state.update(best)
-        was_reorder = 1 if old is not None and old[2] == 1 else 0
-        is_reorder = 1 if best[2] == 1 else 0
-        yield pd.DataFrame({"product_id": [key[1]], "d_lines": [0 if old is not None else 1], "d_reorders": [is_reorder - was_reorder]})
-
     schema = spark.read.parquet(feed_path).schema
     totals = VersionedTable(spark, f"{path}/product_totals")
-    lines = stream_source(spark, feed_path, schema, max_files_per_trigger).where(F.col("product_id").isNotNull())
-    versions = lines.select(*LINE_KEY, F.unix_micros("landed_at").alias("landed_us"), "feed_seq", "reordered")
-    deltas = versions.groupBy(*LINE_KEY).applyInPandasWithState(
-        current_line_deltas, TOTAL_DELTA_SCHEMA, LINE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    log = RunLogTable(spark, f"{path}/line_versions", mark_column="feed_seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if totals.has_version(batch_id + 1):
             return
-        change = batch.groupBy("product_id").agg(F.sum("d_lines").alias("d_lines"), F.sum("d_reorders").alias("d_reorders"))
+        run = batch_run_id(batch_id)
+        log.append_run(run, latest_versions(batch).select(*LINE_KEY, *VERSION_ORDER, "reordered"))
+        change = _total_changes(log.read(before=run), log.read_run(run))
         previous = totals.read() if totals.current_path() else spark.createDataFrame([], "product_id long, lines long, reorders long")
-        merged = (
-            previous.join(change, "product_id", "full")
-            .select(
-                "product_id",
-                (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
-                (F.coalesce("reorders", F.lit(0)) + F.coalesce("d_reorders", F.lit(0))).cast("bigint").alias("reorders"),
-            )
-            .where(F.col("lines") > 0)
-        )
+        merged = previous.unionByName(change).groupBy("product_id").agg(F.sum("lines").alias("lines"), F.sum("reorders").alias("reorders"))
         totals.write_version(merged, batch_id + 1)
 
-    query = (
-        deltas.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_end(stream_source(spark, feed_path, schema, max_files_per_trigger), handle, f"{path}/_checkpoint")
     if totals.current_path() is None:
         return spark.createDataFrame([], "product_id long, lines long, reorders long")
     return totals.read().select("product_id", "lines", "reorders")
 
 
+def _total_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``(product_id, lines, reorders)``: what the ``arrived`` line versions add to totals over the ``earlier`` ones."""
+    touched = earlier.join(arrived.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+    versions = touched.withColumn("_known", F.lit(True)).unionByName(arrived.withColumn("_known", F.lit(False)))
+    version, reorder = F.struct(*VERSION_ORDER), (F.col("reordered") == 1).cast("bigint")
+    lines = versions.groupBy(*LINE_KEY).agg(
+        F.bool_or("_known").alias("known"),
+        F.max_by(reorder, version).alias("now"),
+        F.max_by(reorder, F.when(F.col("_known"), version)).alias("was"),
+    )
+    return lines.groupBy("product_id").agg(
+        F.count_if(~F.col("known")).alias("lines"),
+        F.sum(F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("reorders"),
+    )
+
+
 # --------------------------------------------------------------------------- late arrivals
 
 

@@ -10,6 +10,7 @@ from cartflow.operators.feed import utc_date
 from cartflow.plans import jobs
 from cartflow.plans import loads as L
 from cartflow.plans import models as M
+from cartflow.sources import fs
 from cartflow.sources.tables import BaseTables
 from cartflow.streaming import feed_stream as ST
 from oracle import assert_same_rows, duckdb_rows
@@ -78,6 +79,20 @@ def test_running_totals_over_many_batches_and_a_restart(spark, sf01, scratch):
     assert_same_rows(got.collect(), duckdb_rows(sf01, ST.STREAM_PRODUCT_RUNNING_TOTALS_SQL))
 
 
+def test_totals_follow_corrections_and_keep_no_state_per_line(spark, scratch):
+    from test_upkeep import FEED_SCHEMA, feed_row
+
+    batches = [
+        ([feed_row(2, 2, 50, 7, 1), feed_row(3, 2, 51, 7, 0), feed_row(3, 2, 51, 7, 0)], {7: (2, 1)}),
+        ([feed_row(4, 3, 50, 7, 0), feed_row(1, 1, 51, 7, 1), feed_row(5, 3, 51, 8, 1)], {7: (2, 0), 8: (1, 1)}),
+    ]
+    for number, (rows, totals) in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/{number}")
+        got = ST.stream_product_running_totals(spark, f"{scratch}/feed/*", f"{scratch}/out")
+        assert {r.product_id: (r.lines, r.reorders) for r in got.collect()} == totals
+    assert not fs.exists(spark, f"{scratch}/out/_checkpoint/state")
+
+
 def test_hourly_counts_over_many_batches_and_a_restart(spark, sf01, scratch):
     days = _split_feed(spark, sf01, f"{scratch}/split")
     inbox = f"{scratch}/inbox"
