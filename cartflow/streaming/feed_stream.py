@@ -10,12 +10,10 @@ Every job reads the feed with ``readStream`` and handles each micro-batch in
 2. derived tables are refreshed only for the keys the batch touched, by
    recomputing those keys from the log and upserting them into a new version.
 
-Three jobs keep their state in Spark's state store: the hourly counts are streaming
-aggregations (with deduplication for the distinct counts); the per-product running
-totals keep each line's current version with ``applyInPandasWithState`` and apply
-only the deltas a batch causes (the staple product would otherwise be recomputed
-from its whole history on every batch); the feature refresh keeps each line's
-current version with a streaming ``max_by``.
+The hourly counts keep their state in Spark's state store: they are streaming
+aggregations (with deduplication for the distinct counts). The running totals per
+product apply only the changes that a batch causes, since the staple product would
+otherwise be counted from its whole history on every batch.
 
 Late rows are never dropped: nothing depends on a watermark, and the current
 version of a line is decided by its own ``(landed_at, feed_seq)``, not by arrival
@@ -27,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -288,33 +286,74 @@ def stream_late_arrivals(
 # --------------------------------------------------------------------------- feature refresh
 
 
-def _pair_sums(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("user_id", "product_id").agg(
+PAIR = ["user_id", "product_id"]
+
+
+def _pair_sums(fact: DataFrame, name: str) -> DataFrame:
+    """Per user and product: a struct ``name`` of the sums that the features are worked out from."""
+    sums = fact.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("reordered").alias("s_reordered"),
         F.sum("add_to_cart_order").alias("s_cart"),
         F.min("order_number").alias("first_no"),
         F.max("order_number").alias("last_no"),
     )
+    return sums.select(*PAIR, F.struct("n", "s_reordered", "s_cart", "first_no", "last_no").alias(name))
 
 
 def _features_from_sums(sums: DataFrame) -> DataFrame:
-    n = F.col("n").cast("double")
+    """The features over the lines of the export (``base``) and of the feed (``feed``) together."""
+
+    def total(part: str) -> Column:
+        base, feed = F.col(f"base.{part}"), F.col(f"feed.{part}")
+        return F.coalesce(base + feed, base, feed)
+
+    n = total("n").cast("double")
     return sums.select(
-        surrogate_key("user_id", "product_id").alias("user_product_key"),
-        "user_id",
-        "product_id",
-        F.col("n").alias("times_purchased"),
-        F.round(F.col("s_reordered") / n, 3).alias("reorder_rate"),
-        F.col("first_no").alias("first_purchased_order_number"),
-        F.col("last_no").alias("last_purchased_order_number"),
-        F.round(F.col("s_cart") / n, 2).alias("avg_add_to_cart_position"),
+        surrogate_key(*PAIR).alias("user_product_key"),
+        *PAIR,
+        total("n").alias("times_purchased"),
+        F.round(total("s_reordered") / n, 3).alias("reorder_rate"),
+        F.least("base.first_no", "feed.first_no").alias("first_purchased_order_number"),
+        F.greatest("base.last_no", "feed.last_no").alias("last_purchased_order_number"),
+        F.round(total("s_cart") / n, 2).alias("avg_add_to_cart_position"),
     )
 
 
-#: Columns of a feed line that the features depend on, and the key of their rows.
+#: Columns of a feed line that the features depend on.
 LINE_VALUES = ("user_id", "reordered", "add_to_cart_order", "order_number")
-PAIR = ["user_id", "product_id"]
+
+
+@dataclass
+class FeatureTable:
+    """The user-by-product features after each batch of the feed; version 0 is that of the export alone.
+
+    A row holds its pair's sums, over the export and over the feed, so a batch replaces only
+    the feed's part of the pairs that it touches. Rates and keys follow from the row and
+    are worked out when it is read.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def sums(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/fct_user_product_features")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return _features_from_sums(self.sums.read(version)).select(*FEATURE_COLUMNS)
+
+    def start(self, base_fact: DataFrame) -> None:
+        if self.sums.current_path() is None:
+            base = _pair_sums(base_fact, "base")
+            self.sums.write_version(base.withColumn("feed", F.lit(None).cast(base.schema["base"].dataType)), 0)
+
+    def replace(self, pairs: DataFrame, lines: DataFrame, version: int) -> None:
+        """Write ``version``: the feed's part of ``pairs`` comes from ``lines`` now."""
+        new = pairs.join(_pair_sums(lines, "_feed"), PAIR, "left").withColumn("_touched", F.lit(True))
+        feed = F.when(F.col("_touched"), F.col("_feed")).otherwise(F.col("feed"))
+        rows = self.sums.read().join(new, PAIR, "full").select(*PAIR, "base", feed.alias("feed"))
+        self.sums.write_version(rows.where(F.col("base").isNotNull() | F.col("feed").isNotNull()), version)
 
 
 def stream_feature_refresh(
@@ -322,53 +361,32 @@ def stream_feature_refresh(
 ) -> DataFrame:
     """Keep the user-by-product features current over base history plus current feed lines.
 
-    The base fact is reduced once to sums per pair of user and product. A streaming
-    aggregation keeps the current version of every feed line, and each micro-batch logs
-    those it changed. The pairs that such a line counts for, or counted for before a
-    correction changed its user, are summed again from the log and replaced in the feature
-    table, which is current after every batch. A replayed batch finds its version.
+    The base fact is reduced once to sums per pair of user and product. Each micro-batch
+    logs the latest version of its lines. The pairs that such a line counts for, or counted
+    for before a correction changed its user, are summed again from the log and replaced in
+    the :class:`FeatureTable`, which is current after every batch. A replayed batch finds its version.
     """
     schema = spark.read.parquet(feed_path).schema
-    base_sums = VersionedTable(spark, f"{path}/base_pair_sums")
-    if base_sums.current_path() is None:
-        base_sums.write(_pair_sums(base_fact))
-    features = VersionedTable(spark, f"{path}/fct_user_product_features")
-    if features.current_path() is None:
-        features.write_version(_features_from_sums(base_sums.read()), 0)
+    features = FeatureTable(spark, path)
+    features.start(base_fact)
     log = RunLogTable(spark, f"{path}/changed_lines", mark_column="feed_seq")
-    feed = stream_source(spark, feed_path, schema, max_files_per_trigger).where(
-        F.col("product_id").isNotNull() & F.col("order_id").isNotNull()
-    )
-    version = F.struct(*VERSION_ORDER)
-    current = feed.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*VERSION_ORDER, *LINE_VALUES), version).alias("line"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if features.has_version(batch_id + 1):
+        if features.sums.has_version(batch_id + 1):
+            return
+        run = batch_run_id(batch_id)
+        log.append_run(run, latest_versions(batch.where(F.col("order_id").isNotNull())).select(*LINE_KEY, *VERSION_ORDER, *LINE_VALUES))
+        changed, lines = log.read_run(run), log.read()
+        if log.records()[0].run_id == run:  # no line has an earlier version
+            features.replace(changed.select(*PAIR).distinct(), changed, batch_id + 1)
             return
-        log.append_run(batch_run_id(batch_id), batch)
-        changed, lines = log.read_run(batch_run_id(batch_id)).select(*LINE_KEY), log.read()
-        pairs = lines.join(changed, list(LINE_KEY), "left_semi").select(*PAIR).distinct()
+        pairs = lines.join(changed.select(*LINE_KEY), list(LINE_KEY), "left_semi").select(*PAIR).distinct()
         theirs = lines.join(pairs, PAIR, "left_semi").select(*LINE_KEY).distinct()
         latest = latest_versions(lines.join(theirs, list(LINE_KEY), "left_semi"))
-        counted = _pair_sums(latest.join(pairs, PAIR, "left_semi")).unionByName(base_sums.read().join(pairs, PAIR, "left_semi"))
-        sums = counted.groupBy(*PAIR).agg(
-            *[F.sum(column).alias(column) for column in ("n", "s_reordered", "s_cart")],
-            F.min("first_no").alias("first_no"),
-            F.max("last_no").alias("last_no"),
-        )
-        kept = features.read().join(pairs, PAIR, "left_anti")
-        features.write_version(kept.unionByName(_features_from_sums(sums)), batch_id + 1)
+        features.replace(pairs, latest.join(pairs, PAIR, "left_semi"), batch_id + 1)
 
-    query = (
-        current.select(*LINE_KEY, "line.*")
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return features.read().select(*FEATURE_COLUMNS)
+    run_to_end(stream_source(spark, feed_path, schema, max_files_per_trigger), handle, f"{path}/_checkpoint")
+    return features.read()
 
 
 # --------------------------------------------------------------------------- oracle SQL

@@ -93,6 +93,18 @@ def test_totals_follow_corrections_and_keep_no_state_per_line(spark, scratch):
     assert not fs.exists(spark, f"{scratch}/out/_checkpoint/state")
 
 
+def test_the_replaced_feature_version_stays_readable(spark, scratch):
+    from fixture_data import fixture_tables
+    from test_upkeep import FEED_SCHEMA, feed_row
+
+    base = M.base_fact(fixture_tables(spark))
+    spark.createDataFrame([feed_row(1, 2, 50, 7)], FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+    after = ST.stream_feature_refresh(spark, f"{scratch}/feed", base, f"{scratch}/out")
+    before = ST.FeatureTable(spark, f"{scratch}/out").read(version=0)
+    assert sorted(before.collect()) == sorted(M.fct_user_product_features(base).collect())
+    assert [r.product_id for r in after.subtract(before).collect()] == [7]
+
+
 def test_hourly_counts_over_many_batches_and_a_restart(spark, sf01, scratch):
     days = _split_feed(spark, sf01, f"{scratch}/split")
     inbox = f"{scratch}/inbox"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow.operators.incremental import VersionedTable
 from cartflow.plans import loads as L
@@ -69,6 +70,20 @@ def test_feature_drift(spark):
     assert sum(r.entered for r in drift) == 2 and sum(r.departed for r in drift) == 1
 
 
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_feature_versions_are_shuffled_once(spark, scratch):
+    base = fixture_tables(spark)
+    features = VersionedTable(spark, scratch)
+    features.write(M.fct_user_product_features(M.base_fact(base)))
+    users = spark.createDataFrame([(1, "new")], "user_id bigint, customer_segment string").hint("shuffle_merge")
+    drift = U.feature_drift(features.read(), features.read(), users)
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 2  # the versions together, and the users
+
+
 def test_reconciled_fact_equals_its_source(spark, scratch):
     base = fixture_tables(spark)
     feed = spark.createDataFrame(
