@@ -84,6 +84,18 @@ def test_feature_versions_are_shuffled_once(spark, scratch):
     assert plan.count("Exchange hashpartitioning(user_id") == 2  # the versions together, and the users
 
 
+def test_differences_take_one_shuffle_without_derived_keys(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    table.write(M.base_fact(fixture_tables(spark)))
+    fact = table.read()
+    assert exchanges(U.fact_differences(fact, fact)) == 1
+    for name in ("order_product_key", "date_key"):
+        for value in (F.lit("0"), F.lit(None).cast("string")):  # no row has such a key
+            wrong = fact.withColumn(name, F.when(F.col("order_id") == 10, value).otherwise(F.col(name)))
+            issues = U.fact_differences(wrong, fact).select("order_id", "issue").distinct().collect()
+            assert issues == [(10, "outdated")]
+
+
 def test_reconciled_fact_equals_its_source(spark, scratch):
     base = fixture_tables(spark)
     feed = spark.createDataFrame(
