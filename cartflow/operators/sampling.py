@@ -3,7 +3,7 @@
 Keys are ranked by a seeded 64-bit hash of their value, so the same input, size
 and seed give the same sample whatever the partitioning or row order, and a new
 seed draws a new, uniformly random subset. The key sets stay DataFrames and are
-applied with semi joins; nothing but the chosen keys' count reaches the driver.
+applied with semi joins.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.incremental import VersionedTable
 from cartflow.operators.relational import keep_matching, union_keys
+from cartflow.session import new_run_dir
 
 
 class SampleTooLargeError(ValueError):
@@ -50,10 +51,14 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     :class:`SampleTooLargeError` when fewer than ``n`` values exist.
     """
     chosen = smallest_hashes(df, key, n, seed)
+    _require(chosen, key, n)
+    return chosen
+
+
+def _require(chosen: DataFrame, key: str, n: int) -> None:
     found = chosen.count()
     if found < n:
         raise SampleTooLargeError(f"asked for {n} distinct {key} values, found {found}")
-    return chosen
 
 
 def sample_related(tables: Mapping[str, DataFrame], n: int, seed: int = 42) -> dict[str, DataFrame]:
@@ -63,17 +68,28 @@ def sample_related(tables: Mapping[str, DataFrame], n: int, seed: int = 42) -> d
     to the products those lines use and to the aisles and departments of those
     products. ``tables`` uses the source names: orders, products, aisles,
     departments, order_products__prior, order_products__train. Rows are kept
-    unchanged, repeats included. The sampled users are ``n`` rows, so they are
-    broadcast; the other key sets are left to adaptive execution.
+    unchanged, repeats included.
+
+    Every key set is stored once in a run folder below the shared folder. It is then not
+    worked out again for each table that follows from it, and Spark knows its true size: the
+    keys of a small sample are sent to the tables, which are filtered without a shuffle.
     """
-    users = F.broadcast(sample_keys(tables["orders"], "user_id", n, seed))
+    folder = new_run_dir(tables["orders"].sparkSession, "sample_related")
+
+    def stored(keys: DataFrame, name: str) -> DataFrame:
+        keys.write.parquet(f"{folder}/{name}")
+        return keys.sparkSession.read.schema(keys.schema).parquet(f"{folder}/{name}")
+
+    users = stored(smallest_hashes(tables["orders"], "user_id", n, seed), "users")
+    _require(users, "user_id", n)
     orders = keep_matching(tables["orders"], users, "user_id")
-    order_ids = orders.select("order_id").distinct()
+    order_ids = stored(orders.select("order_id").distinct(), "orders")
     prior = keep_matching(tables["order_products__prior"], order_ids, "order_id")
     train = keep_matching(tables["order_products__train"], order_ids, "order_id")
-    products = keep_matching(tables["products"], union_keys([prior, train], "product_id"), "product_id")
-    aisles = keep_matching(tables["aisles"], products.select("aisle_id").distinct(), "aisle_id")
-    departments = keep_matching(tables["departments"], products.select("department_id").distinct(), "department_id")
+    products = keep_matching(tables["products"], stored(union_keys([prior, train], "product_id"), "products"), "product_id")
+    groups = stored(products.select("aisle_id", "department_id").distinct(), "groups")
+    aisles = keep_matching(tables["aisles"], groups.select("aisle_id"), "aisle_id")
+    departments = keep_matching(tables["departments"], groups.select("department_id"), "department_id")
     return {
         "orders": orders,
         "products": products,

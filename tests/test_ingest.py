@@ -133,6 +133,25 @@ def test_related_sample_has_no_orphans(spark, sf01, scratch):
         assert spark.read.options(**READ_OPTIONS).csv(f"{scratch}/{name}").count() == df.count()
 
 
+def test_small_sample_of_large_tables_is_cut_without_a_shuffle(spark, scratch):
+    orders = spark.range(300_000).selectExpr("id as order_id", "id % 3000 as user_id")
+    lines = orders.selectExpr("order_id", "order_id % 50 as product_id")
+    products = spark.range(50).selectExpr("id as product_id", "id % 5 as aisle_id", "id % 2 as department_id")
+    tables = {"orders": orders, "order_products__prior": lines, "order_products__train": lines, "products": products}
+    tables |= {"aisles": products.select("aisle_id"), "departments": products.select("department_id")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}")
+    tables = {name: spark.read.parquet(f"{scratch}/{name}") for name in tables}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        prior = sample_related(tables, 10)["order_products__prior"]
+        assert "SortMergeJoin" not in prior._jdf.queryExecution().executedPlan().toString()
+        assert prior.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_incremental_load_matches_a_plain_simulation(spark, sf001, scratch):
     base = BaseTables.load(spark, sf001)
     feed = read_feed(spark, sf001)
