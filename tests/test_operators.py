@@ -88,6 +88,19 @@ def test_sample_keys_is_exact_size_and_ignores_partitioning(spark):
     assert len(one) == 20 and one == many and one != other
 
 
+def test_pairs_are_dealt_to_more_tasks_for_more_pairs(spark):
+    from cartflow.operators.baskets import pairing_tasks, pairs_within
+
+    df = spark.createDataFrame([(g, i) for g in range(40) for i in range(20)], "g bigint, item bigint")
+    cores = spark.sparkContext.defaultParallelism
+    assert pairing_tasks(df, "g") == cores
+    assert pairing_tasks(df, "g", pairs_per_task=10) == 40 * 200 / 10
+    assert pairing_tasks(df.limit(0), "g") == cores
+    dealt = pairs_within(df, "g", "item", "a", "b", tasks=cores + 3)
+    assert dealt.rdd.getNumPartitions() == cores + 3
+    assert dealt.count() == 40 * 190
+
+
 def test_pairs_within_slices_large_groups_exactly(spark):
     from itertools import combinations
 
