@@ -6,8 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from cartflow.functions import surrogate_key
 from cartflow.operators.feed import latest_versions
-from cartflow.operators.incremental import SchemaDriftError, VersionedTable, check_schema, schema_diff, upsert
+from cartflow.operators.incremental import RunLogTable, SchemaDriftError, VersionedTable, check_schema, schema_diff, upsert
 from cartflow.operators.relational import ordered_scan, top_k
 from cartflow.operators.sampling import sample_keys
 
@@ -111,3 +112,29 @@ def test_pairs_within_slices_large_groups_exactly(spark):
     got = sorted(tuple(r) for r in pairs_within(df, "g", "item", "a", "b", bound=8).collect())
     want = sorted((g, a, b) for g in ("big", "small", "one") for a, b in combinations(sorted(i for gg, i in rows if gg == g), 2))
     assert got == want
+
+
+def test_stored_tables_leave_out_only_keys_that_follow_from_their_row(spark, scratch):
+    hashes = {"key": ("a", "b")}
+    rows = spark.createDataFrame([(1, 2), (1, None), (3, 4), (5, 6)], "a bigint, b bigint").withColumn("key", surrogate_key("a", "b"))
+    rows = rows.withColumn("key", F.when(F.col("a") == 3, "other").when(F.col("a") == 5, None).otherwise(F.col("key")))
+    rows = rows.withMetadata("key", {"comment": "Hash of a and b."}).select("key", "a", "b")
+    versions = VersionedTable(spark, f"{scratch}/versions", hashes)
+    runs = RunLogTable(spark, f"{scratch}/runs", "a", hashes)
+    versions.write(rows)
+    runs.append_run("1", rows)
+    RunLogTable(spark, f"{scratch}/runs", "a").append_runs(rows.withColumn("run", F.lit("2")), "run", ["2"])
+    runs.refresh()
+    for read in (versions.read(), runs.read_run("1"), runs.read_run("2")):
+        assert sorted(map(repr, read.collect())) == sorted(map(repr, rows.collect()))
+        assert (read.columns, read.schema["key"].metadata) == (rows.columns, rows.schema["key"].metadata)
+    stored = spark.read.parquet(f"{scratch}/versions/v=000001")
+    assert [r.a for r in stored.where("key is not null").orderBy("a").collect()] == [3, 5]
+
+
+def test_runs_join_a_table_that_stores_its_keys(spark, scratch):
+    rows = spark.createDataFrame([(1, 2)], "a bigint, b bigint").withColumn("key", surrogate_key("a", "b"))
+    RunLogTable(spark, scratch, "a").append_run("1", rows)
+    table = RunLogTable(spark, scratch, "a", {"key": ("a", "b")})
+    table.append_run("2", rows)
+    assert table.read().collect() == rows.collect() * 2

@@ -41,3 +41,9 @@ def test_no_python_in_batch_reports(spark, sf001):
     for name in ("fct_user_product_features", "run_quality_checks", "product_similarity", "column_profile"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "Python" not in plan, name
+
+
+def test_features_of_a_stored_fact_are_shuffled_by_user(spark, sf001):
+    fact = M.base_fact(BaseTables.load(spark, sf001))
+    grouped = [line for line in _plan(M.features_by_user(fact)).splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(grouped) == 1 and "product_id" not in grouped[0]
