@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.functions import surrogate_key
+
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, null_rows)`` for each column, from one scan of ``df``.
@@ -40,6 +42,18 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def repeated_hashes(df: DataFrame, column: str, parts: Sequence[str]) -> DataFrame:
+    """:func:`repeated_values` of a column of surrogate keys, hashes of the integer columns ``parts``.
+
+    Where each key is the hash of its row's parts, rows are counted by these, which take a
+    fraction of the space of hashes in a shuffle. If a single one is not, all are counted by key.
+    """
+    keyed = df.where(F.col(column).isNotNull())
+    hashed = keyed.select(F.bool_and(F.col(column) == surrogate_key(*parts))).scalar()
+    by_parts = keyed.where(hashed).groupBy(*parts).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    return by_parts.select(surrogate_key(*parts).alias("value"), "occurrences").unionByName(repeated_values(keyed.where(~hashed), column))
+
+
 def disallowed_values(df: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """``(value, occurrences)`` for each distinct non-NULL value outside ``accepted``.
 

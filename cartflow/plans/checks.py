@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import DAY_NAMES, SEGMENT_VALUES, TIME_OF_DAY_VALUES
 from cartflow.operators import quality as Q
-from cartflow.plans.models import MODELS_CTE_SQL
+from cartflow.plans.models import HASHED_KEYS, MODELS_CTE_SQL
 
 REPORT_COLUMNS = ("model", "column_name", "check_name", "failures", "status")
 
@@ -129,10 +129,14 @@ def null_checks(models: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for repeated values of unique columns.
 
-    Each column is counted on its own type (partial aggregation per task), and only
-    the repeated values are turned into text.
+    Each column is counted on its own type (partial aggregation per task), hashed keys by
+    the columns that they are made of, and only the repeated values are turned into text.
     """
-    return _union([_tagged(Q.repeated_values(models[m], c), m, c) for m, c in UNIQUE])
+
+    def repeated(rows: DataFrame, column: str) -> DataFrame:
+        return Q.repeated_hashes(rows, column, HASHED_KEYS[column]) if column in HASHED_KEYS else Q.repeated_values(rows, column)
+
+    return _union([_tagged(repeated(models[m], c), m, c) for m, c in UNIQUE])
 
 
 def disallowed_values(models: Mapping[str, DataFrame]) -> DataFrame:

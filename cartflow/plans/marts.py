@@ -52,14 +52,14 @@ class FactStore:
 
     def current(self) -> RunLogTable | None:
         for g in reversed(self.generations()):
-            table = RunLogTable(self.spark, f"{self.path}/gen={g:06d}")
+            table = RunLogTable(self.spark, f"{self.path}/gen={g:06d}", hashes=M.HASHED_KEYS)
             if table.exists():
                 return table
         return None
 
     def new_generation(self) -> RunLogTable:
         gens = self.generations()
-        return RunLogTable(self.spark, f"{self.path}/gen={(gens[-1] + 1) if gens else 1:06d}")
+        return RunLogTable(self.spark, f"{self.path}/gen={(gens[-1] + 1) if gens else 1:06d}", hashes=M.HASHED_KEYS)
 
 
 def load_fact(spark: SparkSession, fact: DataFrame, path: str, full_refresh: bool = False) -> RunLogTable:
@@ -104,9 +104,8 @@ def publish_models(spark: SparkSession, raw: BaseTables, warehouse: str, full_re
         published[name] = as_table(spark, lazy[name], warehouse, name)
     fact_table = load_fact(spark, lazy["fact_orders"], f"{warehouse.rstrip('/')}/fact_orders", full_refresh)
     published["fact_orders"] = as_view(fact_table.read(), "fact_orders")
-    published["fct_user_product_features"] = as_table(
-        spark, described(M.fct_user_product_features(published["fact_orders"])), warehouse, "fct_user_product_features"
-    )
+    features = described(M.features_by_user(published["fact_orders"]))
+    published["fct_user_product_features"] = as_table(spark, features, warehouse, "fct_user_product_features", M.HASHED_KEYS)
     return {name: published[name] for name in M.MODEL_NAMES}
 
 

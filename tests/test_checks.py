@@ -4,7 +4,10 @@ corrupted case."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartflow.functions import surrogate_key
+from cartflow.operators import quality as Q
 from cartflow.plans import checks as C
 from cartflow.plans import models as M
 from fixture_data import AISLES, ORDERS, PRIOR, PRODUCTS, TRAIN, fixture_tables
@@ -84,3 +87,14 @@ def test_quarantine_keeps_counts_and_first_rule(spark):
         (30, 9, "unknown_product"),
         (99, 1, "unknown_order"),
     ]
+
+
+def test_repeated_hashes_are_counted_by_what_they_are_made_of(spark):
+    rows = spark.createDataFrame([(1, 2), (1, 2), (1, None), (1, None), (12, 3), (1, 23)], "a bigint, b bigint")
+    keyed = rows.withColumn("key", surrogate_key("a", "b"))
+    taken = keyed.withColumn("key", F.when(F.col("b") == 23, surrogate_key(F.lit(12), F.lit(3))).otherwise(F.col("key")))
+    for table, repeats in ((keyed, 2), (taken, 3), (keyed.where("a is null"), 0)):
+        got = Q.repeated_hashes(table, "key", ("a", "b")).collect()
+        assert len(got) == repeats and sorted(got) == sorted(Q.repeated_values(table, "key").collect())
+    plan = Q.repeated_hashes(keyed, "key", ("a", "b"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a" in plan
